@@ -200,39 +200,22 @@ def python_text(v: Column, absent: str | None, k: Column | None = None) -> Colum
 
 
 def python_float_text(d: Column) -> Column:
-    """Python's ``repr`` of a float from Spark's (Java's) double text.
+    """Python's ``repr`` of a float, from Spark's (Java's) shortest double text.
 
-    Both print the shortest digits that round-trip; they differ only in where the exponent form starts
-    (Python: below 1e-4 or from 1e16) and in spelling (``1e+16`` versus ``1.0E16``).
+    Both print the shortest digits that round-trip; they differ in where the exponent form starts (Python:
+    below 1e-4 and from 1e16; Java: below 1e-3 and from 1e7) and in its spelling (``1e+16``, ``1.0E16``).
     """
     java = d.cast("string")
-    mantissa = F.regexp_extract(java, "^(-?)([0-9])\\.?([0-9]*)E(-?[0-9]+)$", 0)
-    sign = F.regexp_extract(java, "^(-?)([0-9])\\.?([0-9]*)E(-?[0-9]+)$", 1)
-    lead = F.regexp_extract(java, "^(-?)([0-9])\\.?([0-9]*)E(-?[0-9]+)$", 2)
-    frac = F.regexp_replace(F.regexp_extract(java, "^(-?)([0-9])\\.?([0-9]*)E(-?[0-9]+)$", 3), "0+$", "")
-    exp = F.regexp_extract(java, "^(-?)([0-9])\\.?([0-9]*)E(-?[0-9]+)$", 4).try_cast("int")
-    digits = F.concat(lead, frac)
-    plain_abs = F.abs(d)
-    sci = F.concat(
-        sign, lead, F.when(frac != "", F.concat(F.lit("."), frac)).otherwise(F.lit("")),
-        F.lit("e"), F.when(exp < 0, F.lit("-")).otherwise(F.lit("+")), F.lpad(F.abs(exp).cast("string"), 2, "0"),
-    )
-    # Java uses the exponent form from 1e7, Python from 1e16: write 1e7 <= |d| < 1e16 out in full.
-    big_plain = F.concat(
-        sign,
-        F.rpad(digits, exp + 1, "0"),
-        F.when(F.length(digits) > exp + 1, F.concat(F.lit("."), F.substring(digits, exp + 2, 1 << 30)))
-        .otherwise(F.lit(".0")),
-    )
-    # Java uses the exponent form below 1e-3, Python below 1e-4: write 1e-4 <= |d| < 1e-3 out in full.
-    small_plain = F.concat(sign, F.lit("0.000"), digits)
+    size = F.abs(d)
+    plain = F.regexp_replace(d.cast("decimal(38,20)").cast("string"), "(\\.[0-9]*?)0+$", "$1")
+    plain = F.regexp_replace(plain, "\\.$", ".0")
+    sci = F.regexp_replace(F.regexp_replace(java, "\\.0E", "E"), "E(-?)([0-9])$", "E$1" + "0$2")
+    sci = F.regexp_replace(F.regexp_replace(sci, "E-", "e-"), "E", "e+")
     return (
         F.when(F.isnan(d), F.lit("nan"))
-        .when(d == float("inf"), F.lit("inf"))
-        .when(d == float("-inf"), F.lit("-inf"))
-        .when(mantissa == "", java)
-        .when((plain_abs >= 1e7) & (plain_abs < 1e16), big_plain)
-        .when((plain_abs >= 1e-4) & (plain_abs < 1e-3), small_plain)
+        .when(size == float("inf"), F.when(d > 0, F.lit("inf")).otherwise(F.lit("-inf")))
+        .when(~java.contains("E"), java)
+        .when((size >= 1e-4) & (size < 1e16), plain)
         .otherwise(sci)
     )
 

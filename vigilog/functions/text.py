@@ -25,7 +25,7 @@ def has_visible_char_unicode(value: Column) -> Column:
 
 def decode_utf8(raw: Column) -> Column:
     """Decode bytes as UTF-8; invalid sequences become U+FFFD. NULL stays NULL."""
-    return raw.cast("string")
+    return F.make_valid_utf8(raw.cast("string"))
 
 
 def utc_seconds_text(now: Column) -> Column:

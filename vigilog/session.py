@@ -45,3 +45,32 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder path below the shared folder for one run of job ``name``."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the Python workers of every executor (once per application).
+
+    Jobs that run Python inside tasks (``mapInPandas`` senders) call this; it zips the installed package into
+    the shared folder and registers it with ``SparkContext.addPyFile``.
+    """
+    import os
+    import zipfile
+
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target = run_dir(spark, "package")
+    os.makedirs(target, exist_ok=True)
+    archive = os.path.join(target, "vigilog.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _dirs, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    path = os.path.join(root, name)
+                    zf.write(path, os.path.join("vigilog", os.path.relpath(path, package_dir)))
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)
