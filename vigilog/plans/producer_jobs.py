@@ -3,6 +3,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -86,6 +88,8 @@ def auth_log_publish_job(spark: SparkSession, folder: str, make_sender=None, str
     not send again). Without a sender, records land in a file-backed stream under the shared folder.
     Callers that need the delivery summary use :func:`publish_records` directly.
     """
+    # One send time for the whole run, so the returned messages are the ones that were sent.
+    now = F.lit(dt.datetime.now(dt.timezone.utc)) if now is None else now
     records = auth_log_records(spark, folder, now)
     if make_sender is None:
         make_sender, receipts_folder = _default_target(spark, "auth-publish")
