@@ -122,3 +122,35 @@ def test_topic_preview(spark, odd_dir):
     for g, r in zip(got, first):
         want = None if r.value is None else bytes(r.value).decode("utf-8", errors="replace")[:300]
         assert g.value_text == want
+
+
+def test_address_summary(spark, small_dir):
+    want = {}
+    for _r, obj, m in _auth_objects(spark, small_dir):
+        w = want.setdefault(m["ip_address"], [0, 0, 0, set(), -1, m["is_internal"]])
+        w[0] += 1
+        w[1] += m["isFailedAuth"]
+        w[2] += m["isSuspicious"]
+        uid = model.as_text(obj, "user_id", "")
+        if uid:
+            w[3].add(uid)
+        w[4] = max(w[4], m["riskScore"])
+    got = {r.ip_address: (r.records, r.failed_auth, r.suspicious, r.users, r.max_score, r.is_internal)
+           for r in risk_reports.address_risk_summary(spark, small_dir).collect()}
+    assert got == {k: (v[0], v[1], v[2], len(v[3]), v[4], v[5]) for k, v in want.items()}
+
+
+def test_arrival_lag_summary(spark, small_dir):
+    objects = _auth_objects(spark, small_dir)
+    rows = risk_reports.arrival_lag_summary(spark, small_dir).collect()
+    assert sum(r.records for r in rows) == len(objects)
+    late = 0
+    for r, obj, _m in objects:
+        ts = obj.get("@timestamp")
+        if isinstance(ts, str) and ISO.match(ts):
+            try:
+                event = dt.datetime.strptime(ts, "%Y-%m-%dT%H:%M:%S.%fZ")
+            except ValueError:
+                continue
+            late += (r.arrival_ts - event).total_seconds() > 600
+    assert sum(r.late for r in rows) == late

@@ -67,35 +67,50 @@ def field(parsed: Column, key: str) -> Column:
     return F.try_variant_get(parsed, json_path(key), "variant")
 
 
+# Kind of a VARIANT value by the leading word of its schema text.
+_KINDS = {
+    "VOID": "null", "STRING": "string", "BOOLEAN": "boolean",
+    "BIGINT": "integer", "INT": "integer", "SMALLINT": "integer", "TINYINT": "integer",
+    "DECIMAL": "fraction", "DOUBLE": "fraction", "FLOAT": "fraction",
+    "OBJECT": "object", "ARRAY": "array",
+}
+
+
 def kind(v: Column) -> Column:
     """Kind of a VARIANT value: absent, null, string, boolean, integer, fraction, object or array.
 
     ``fraction`` is any number written with a fraction or an exponent (a double to a Java tree parser).
     """
-    t = F.schema_of_variant(v)
-    return (
-        F.when(v.isNull(), F.lit("absent"))
-        .when(t == "VOID", F.lit("null"))
-        .when(t == "STRING", F.lit("string"))
-        .when(t == "BOOLEAN", F.lit("boolean"))
-        .when(t.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), F.lit("integer"))
-        .when(t.startswith("DECIMAL") | t.isin("DOUBLE", "FLOAT"), F.lit("fraction"))
-        .when(t.startswith("OBJECT"), F.lit("object"))
-        .when(t.startswith("ARRAY"), F.lit("array"))
-        .otherwise(F.lit("other"))
-    )
+    names = F.create_map(*[F.lit(x) for pair in _KINDS.items() for x in pair])
+    word = F.regexp_extract(F.schema_of_variant(v), "^[A-Z]+", 0)
+    return F.when(v.isNull(), F.lit("absent")).otherwise(F.coalesce(F.try_element_at(names, word), F.lit("other")))
+
 
+class Field:
+    """A VARIANT field value ``v``, its :func:`kind` ``k`` and its text ``s``.
 
-def _as_string(v: Column) -> Column:
-    return F.try_variant_get(v, "$", "string")
+    ``s`` is the string itself for strings, the JSON text for arrays and objects, ``true``/``false`` and the
+    shortest decimal or Java double text for numbers, so the numeric views ``d`` (double) and ``n`` (integral
+    decimal) are exact casts of it and need no second variant lookup.
+    """
 
+    def __init__(self, v: Column, k: Column, s: Column):
+        self.v, self.k, self.s = v, k, s
 
-def _as_double(v: Column) -> Column:
-    return F.try_variant_get(v, "$", "double")
+    @property
+    def d(self) -> Column:
+        return self.s.try_cast("double")
 
+    @property
+    def n(self) -> Column:
+        return self.s.try_cast("decimal(38,0)")
 
-def _as_long(v: Column) -> Column:
-    return F.try_variant_get(v, "$", "bigint")
+    @staticmethod
+    def of(v, k: Column | None = None) -> "Field":
+        """A view of ``v`` (a Column, or already a Field)."""
+        if isinstance(v, Field):
+            return v
+        return Field(v, kind(v) if k is None else k, F.try_variant_get(v, "$", "string"))
 
 
 def java_trim(s: Column) -> Column:
@@ -109,15 +124,15 @@ def java_text(v: Column, default: str, k: Column | None = None) -> Column:
     Strings as they are; integers in decimal; fractions as Java prints a double (``2.5``, ``100.0``,
     ``1.0E7``); booleans ``true``/``false``; arrays and objects give the empty string.
     """
-    k = kind(v) if k is None else k
+    f = Field.of(v, k)
+    k = f.k
     return (
         F.when(k.isin("absent", "null"), F.lit(default))
-        .when(k == "string", _as_string(v))
-        .when(k == "integer", _as_long(v).cast("string"))
-        .when(k == "fraction", _as_double(v).cast("string"))
-        .when(k == "boolean", _as_string(v))
+        .when(k.isin("string", "boolean"), f.s)
+        .when(k == "integer", f.s)
+        .when(k == "fraction", f.d.cast("string"))
         .when(k.isin("object", "array"), F.lit(""))
-        .otherwise(F.coalesce(_as_string(v), F.lit(default)))
+        .otherwise(F.coalesce(f.s, F.lit(default)))
     )
 
 
@@ -137,17 +152,6 @@ def _saturate_int32(d: Column) -> Column:
     )
 
 
-def _text_to_int(s: Column) -> Column:
-    """Java tree parser's ``asInt(0)`` of a text: digits parse as an int (0 when too large), other numeric text
-    parses as a double and is truncated, anything else is 0."""
-    t = java_trim(s)
-    digits = t.rlike("^[+-]?[0-9]*$")
-    as_int = F.when(t.startswith("+"), F.substring(t, 2, 1 << 30)).otherwise(t).try_cast("int")
-    as_double = t.try_cast("double")
-    return F.coalesce(
-        F.when(t == "", F.lit(0)).when(digits, as_int).otherwise(_saturate_int32(as_double)),
-        F.lit(0),
-    )
 
 
 def java_int(v: Column, k: Column | None = None) -> Column:
@@ -156,12 +160,18 @@ def java_int(v: Column, k: Column | None = None) -> Column:
     Integers wrap to 32 bits; fractions are truncated toward zero; booleans give 1 or 0; numeric text is parsed
     (``"3.9"`` gives 3, ``"1e1"`` gives 10); anything else, absent or null gives 0.
     """
-    k = kind(v) if k is None else k
+    f = Field.of(v, k)
+    k = f.k
+    # Text: digits (optionally signed) parse as an int, 0 when too large; other numeric text is a double.
+    t = java_trim(f.s)
+    digits = (k == "string") & t.rlike("^[+-]?[0-9]+$")
+    as_int = F.when(t.startswith("+"), F.substring(t, 2, 1 << 30)).otherwise(t).try_cast("int")
+    as_double = F.when(k == "fraction", f.d).when(k == "string", t.try_cast("double"))
     return F.coalesce(
-        F.when(k == "integer", _wrap_int32(_as_long(v)))
-        .when(k == "fraction", _saturate_int32(_as_double(v)))
-        .when(k == "boolean", F.when(_as_string(v) == "true", F.lit(1)).otherwise(F.lit(0)))
-        .when(k == "string", _text_to_int(_as_string(v))),
+        F.when(k == "integer", _wrap_int32(f.n))
+        .when(k == "boolean", F.when(f.s == "true", F.lit(1)).otherwise(F.lit(0)))
+        .when(digits, as_int)
+        .when(k.isin("fraction", "string"), _saturate_int32(as_double)),
         F.lit(0),
     )
 
@@ -171,12 +181,13 @@ def java_double(v: Column, k: Column | None = None) -> Column:
 
     Numbers as doubles; numeric text parsed (``"1e7"``); ``true`` gives 1; anything else gives 0.
     """
-    k = kind(v) if k is None else k
+    f = Field.of(v, k)
+    k = f.k
     return (
         F.when(k == "absent", F.lit(None).cast("double"))
-        .when(k.isin("integer", "fraction"), _as_double(v))
-        .when(k == "boolean", F.when(_as_string(v) == "true", F.lit(1.0)).otherwise(F.lit(0.0)))
-        .when(k == "string", F.coalesce(java_trim(_as_string(v)).try_cast("double"), F.lit(0.0)))
+        .when(k.isin("integer", "fraction"), f.d)
+        .when(k == "boolean", F.when(f.s == "true", F.lit(1.0)).otherwise(F.lit(0.0)))
+        .when(k == "string", F.coalesce(java_trim(f.s).try_cast("double"), F.lit(0.0)))
         .otherwise(F.lit(0.0))
     )
 
@@ -187,15 +198,16 @@ def python_text(v: Column, absent: str | None, k: Column | None = None) -> Colum
     Strings as they are, ``None`` for null, ``True``/``False``, integers in decimal, floats in Python's
     shortest form (``2.5``, ``1e+16``), containers as their JSON text with Python's spellings of the literals.
     """
-    k = kind(v) if k is None else k
+    f = Field.of(v, k)
+    k = f.k
     return (
         F.when(k == "absent", F.lit(absent).cast("string"))
         .when(k == "null", F.lit("None"))
-        .when(k == "string", _as_string(v))
-        .when(k == "boolean", F.when(_as_string(v) == "true", F.lit("True")).otherwise(F.lit("False")))
-        .when(k == "integer", _as_long(v).cast("string"))
-        .when(k == "fraction", python_float_text(_as_double(v)))
-        .otherwise(python_container_text(F.to_json(v)))
+        .when(k == "string", f.s)
+        .when(k == "boolean", F.when(f.s == "true", F.lit("True")).otherwise(F.lit("False")))
+        .when(k == "integer", f.s)
+        .when(k == "fraction", python_float_text(f.d))
+        .otherwise(python_container_text(f.s))
     )
 
 
@@ -237,29 +249,36 @@ def python_container_text(json_text: Column) -> Column:
 
 def python_falsy(v: Column, k: Column | None = None) -> Column:
     """True when Python treats the value as false: null, "", 0, 0.0, false, {} and []; absent keys too."""
-    k = kind(v) if k is None else k
+    f = Field.of(v, k)
+    k = f.k
     return (
         F.when(k.isin("absent", "null"), F.lit(True))
-        .when(k == "string", _as_string(v) == "")
-        .when(k.isin("integer", "fraction"), _as_double(v) == 0.0)
-        .when(k == "boolean", _as_string(v) == "false")
-        .when(k.isin("object", "array"), F.to_json(v).isin("{}", "[]"))
+        .when(k == "string", f.s == "")
+        .when(k.isin("integer", "fraction"), f.d == 0.0)
+        .when(k == "boolean", f.s == "false")
+        .when(k.isin("object", "array"), f.s.isin("{}", "[]"))
         .otherwise(F.lit(False))
     )
 
 
-def read_fields(df, parsed: Column, readers: dict) -> "DataFrame":
-    """Add one column per entry of ``readers``: ``{out: (key, reader)}`` with ``reader(v, k)`` building a
-    Column from the key's VARIANT value ``v`` and its :func:`kind` ``k``.
+def read_fields(df, parsed: Column, readers: dict):
+    """Add one column per entry of ``readers``: ``{out: (key, reader)}`` with ``reader(field, kind)``
+    building a Column from the key's :class:`Field` (and its kind).
 
-    Field values and kinds are computed once, in projections of their own, so each reader refers to them
-    instead of repeating the lookups (this also keeps the generated code small).
+    Field values, kinds and casts are computed once, in projections of their own, so readers refer to them
+    instead of repeating the variant lookups (this also keeps the generated code small).
     """
     keys = sorted({key for key, _ in readers.values()})
     slot = {key: f"_f{i}" for i, key in enumerate(keys)}
     with_values = df.withColumns({slot[key]: field(parsed, key) for key in keys})
-    with_kinds = with_values.withColumns({slot[key] + "k": kind(F.col(slot[key])) for key in keys})
-    out = with_kinds.withColumns({
-        name: reader(F.col(slot[key]), F.col(slot[key] + "k")) for name, (key, reader) in readers.items()
+    casts = {}
+    for key in keys:
+        v = F.col(slot[key])
+        casts[slot[key] + "k"] = kind(v)
+        casts[slot[key] + "s"] = F.try_variant_get(v, "$", "string")
+    with_casts = with_values.withColumns(casts)
+    views = {key: Field(*[F.col(slot[key] + x) for x in ("", "k", "s")]) for key in keys}
+    out = with_casts.withColumns({
+        name: reader(views[key], views[key].k) for name, (key, reader) in readers.items()
     })
-    return out.drop(*slot.values(), *[s + "k" for s in slot.values()])
+    return out.drop(*slot.values(), *casts)

@@ -34,11 +34,7 @@ FAILED_STATUS_TEXT = "PROCESSING_FAILED"
 FLAG_COLUMNS = ["status", "is_failed_auth", "is_successful", "is_suspicious", "event_date", "event_date_added"]
 
 
-def _identity(v: Column, _k: Column) -> Column:
-    return v
-
-
-def _kind(_v: Column, k: Column) -> Column:
+def _kind(_f: J.Field, k: Column) -> Column:
     return k
 
 
@@ -50,22 +46,18 @@ def analyse(parsed: DataFrame) -> DataFrame:
     existing value or the fallback, and ``event_date_added`` tells which. Flags are meaningful when
     ``_fails`` is false.
     """
-    as_text = F.try_variant_get
     read = J.read_fields(parsed, F.col(R.PARSED), {
         "_auth_kind": ("auth_status", _kind),
-        "_auth": ("auth_status", lambda v, k: F.when(k == "string", as_text(v, "$", "string"))),
-        "_path": ("url_path", lambda v, k: F.when(k == "string", as_text(v, "$", "string"))),
+        "_auth": ("auth_status", lambda f, k: F.when(k == "string", f.s)),
+        "_path": ("url_path", lambda f, k: F.when(k == "string", f.s)),
         "_date_kind": ("event_date", _kind),
-        "_date": ("event_date", lambda v, k: F.when(k == "string", as_text(v, "$", "string"))
-                  .when(k.isin("absent", "null"), F.lit(None).cast("string")).otherwise(F.to_json(v))),
+        "_date": ("event_date", lambda f, k: F.when(~k.isin("absent", "null"), f.s)),
         "_ts_kind": ("Timestamp", _kind),
-        "_ts_falsy": ("Timestamp", lambda v, k: J.python_falsy(v, k)),
-        "_ts": ("Timestamp", lambda v, k: F.when(k == "string", F.substring(as_text(v, "$", "string"), 1, 10))
-                .otherwise(F.to_json(v))),
+        "_ts_falsy": ("Timestamp", J.python_falsy),
+        "_ts": ("Timestamp", lambda f, k: F.when(k == "string", F.substring(f.s, 1, 10)).otherwise(f.s)),
         "_ats_kind": ("@timestamp", _kind),
-        "_ats_falsy": ("@timestamp", lambda v, k: J.python_falsy(v, k)),
-        "_ats": ("@timestamp", lambda v, k: F.when(k == "string", F.substring(as_text(v, "$", "string"), 1, 10))
-                 .otherwise(F.to_json(v))),
+        "_ats_falsy": ("@timestamp", J.python_falsy),
+        "_ats": ("@timestamp", lambda f, k: F.when(k == "string", F.substring(f.s, 1, 10)).otherwise(f.s)),
     })
     use_ts = F.col("_ts_kind") != "absent"
     use_ats = ~use_ts & (F.col("_ats_kind") != "absent")
@@ -119,7 +111,7 @@ PRINTED_FIELDS = {"_p_account": "account_number", "_p_ip": "client_ip", "_p_path
 def with_printed_fields(df: DataFrame) -> DataFrame:
     """Add the log lines' fields as Python prints them (NULL when the key is absent)."""
     return J.read_fields(df, F.col(R.PARSED), {
-        name: (key, lambda v, k: J.python_text(v, None, k)) for name, key in PRINTED_FIELDS.items()
+        name: (key, lambda f, k: J.python_text(f, None, k)) for name, key in PRINTED_FIELDS.items()
     })
 
 

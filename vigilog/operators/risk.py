@@ -48,10 +48,10 @@ def extract_auth_fields(df: DataFrame) -> DataFrame:
     ``ErrorMsgId``) as 32-bit integers defaulting to 0, and ``amount`` (NULL when the key is absent).
     """
     return J.read_fields(df, F.col(R.PARSED), {
-        "auth_status": ("auth_status", lambda v, k: F.upper(J.java_text(v, "UNKNOWN", k))),
-        "country": ("country", lambda v, k: F.upper(J.java_text(v, "", k))),
-        "ip_address": ("ip_address", lambda v, k: J.java_text(v, "", k)),
-        "event_type": ("event_type", lambda v, k: J.java_text(v, "", k)),
+        "auth_status": ("auth_status", lambda f, k: F.upper(J.java_text(f, "UNKNOWN", k))),
+        "country": ("country", lambda f, k: F.upper(J.java_text(f, "", k))),
+        "ip_address": ("ip_address", lambda f, k: J.java_text(f, "", k)),
+        "event_type": ("event_type", lambda f, k: J.java_text(f, "", k)),
         "failed_attempts": ("failed_attempts", J.java_int),
         "error_msg_id": ("ErrorMsgId", J.java_int),
         "amount": ("amount", J.java_double),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from vigilog.functions import json as J
 from vigilog.operators import records as R
-from vigilog.operators.risk import Rule, default_rules
+from vigilog.operators.risk import Rule, default_rules, is_internal_ip
 
 ISO_MILLIS_PATTERN = "^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\\.[0-9]{3}Z$"
 
@@ -125,3 +125,40 @@ SELECT stream_name,
 FROM delivery_receipts d
 GROUP BY stream_name
 """
+
+
+def address_risk_summary(scored: DataFrame) -> DataFrame:
+    """Per source address text: records, failed logins, suspicious records, distinct users, worst score and
+    whether the address counts as internal, for blocking and allow-listing decisions."""
+    uid = user_id_text(F.col(R.PARSED))
+    return scored.groupBy("ip_address").agg(
+        F.count(F.lit(1)).alias("records"),
+        _count_if(F.col("isFailedAuth")).alias("failed_auth"),
+        _count_if(F.col("isSuspicious")).alias("suspicious"),
+        F.count_distinct(F.when(uid != "", uid)).alias("users"),
+        F.max("riskScore").alias("max_score"),
+    ).withColumn("is_internal", is_internal_ip(F.col("ip_address")))
+
+
+def arrival_lag_summary(objects: DataFrame) -> DataFrame:
+    """Per arrival hour: how far behind their event time (``@timestamp``) records reach the stream.
+
+    ``lag_s`` is arrival minus event time in seconds; records without a well-formed event time count in
+    ``untimed``. ``late`` counts lags over ten minutes, ``ahead`` negative lags; the median and 99th
+    percentile are approximate (``percentile_approx``), the maximum exact.
+    """
+    event = F.try_to_timestamp(F.when(
+        J.kind(J.field(F.col(R.PARSED), "@timestamp")) == "string",
+        F.try_variant_get(J.field(F.col(R.PARSED), "@timestamp"), "$", "string"),
+    ), F.lit("yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"))
+    lag = (F.unix_micros(F.col("arrival_ts")) - F.unix_micros(event)) / 1_000_000.0
+    timed = objects.select(F.date_trunc("hour", "arrival_ts").alias("arrival_hour"), lag.alias("lag_s"))
+    return timed.groupBy("arrival_hour").agg(
+        F.count(F.lit(1)).alias("records"),
+        _count_if(F.col("lag_s").isNull()).alias("untimed"),
+        _count_if(F.col("lag_s") > 600).alias("late"),
+        _count_if(F.col("lag_s") < 0).alias("ahead"),
+        F.percentile_approx("lag_s", 0.5).alias("median_lag_s"),
+        F.percentile_approx("lag_s", 0.99).alias("p99_lag_s"),
+        F.max("lag_s").alias("max_lag_s"),
+    )

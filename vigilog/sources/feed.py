@@ -19,16 +19,16 @@ TIME_LAYOUT = "^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\\.[0-9]{1
 TABLE_NAME = "input_table"
 
 
-def _message(v: Column, k: Column) -> Column:
+def _message(f: J.Field, k: Column) -> Column:
     return (
         F.when(k.isin("absent", "null"), F.lit(None).cast("string"))
-        .when(k.isin("object", "array"), F.to_json(v))
-        .otherwise(J.java_text(v, "", k))
+        .when(k.isin("object", "array"), f.s)
+        .otherwise(J.java_text(f, "", k))
     )
 
 
-def _event_time(v: Column, k: Column) -> Column:
-    text = F.when(k == "string", F.try_variant_get(v, "$", "string"))
+def _event_time(f: J.Field, k: Column) -> Column:
+    text = F.when(k == "string", f.s)
     padded = F.when(text.contains("."), F.rpad(text, 29, "0")).otherwise(F.concat(text, F.lit(".000000000")))
     ts = F.try_to_timestamp(padded, F.lit("yyyy-MM-dd HH:mm:ss.SSSSSSSSS"))
     return F.date_trunc("millisecond", F.when(text.rlike(TIME_LAYOUT), ts))
@@ -40,7 +40,7 @@ def parse_feed(df: DataFrame, value: str = "value") -> DataFrame:
     read = J.read_fields(parsed, F.col(R.PARSED), {
         "message": ("message", _message),
         "event_time": ("event_time", _event_time),
-        "_time_kind": ("event_time", lambda v, k: k),
+        "_time_kind": ("event_time", lambda f, k: k),
     })
     is_obj = J.is_object(F.col(value), F.col(R.PARSED))
     time_ok = F.col("_time_kind").isin("absent", "null") | F.col("event_time").isNotNull()
