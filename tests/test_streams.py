@@ -131,3 +131,18 @@ def test_activity_job_writes_lines_logs_and_records(spark, tiny_dir):
         line = json.loads(r.line)
         assert line["is_suspicious"] == r.is_suspicious and "processing_timestamp" in line
     assert os.path.isdir(out + "/_checkpoints/records")
+
+
+def test_backfill_replaces_only_its_day(spark, tiny_dir):
+    out = session.run_dir(spark, "backfill-test")
+    other = now().cast("timestamp") - F.expr("INTERVAL 1 DAY")
+    first = stream_jobs.risk_backfill_job(spark, tiny_dir, now=other, out=out)
+    n_other = first.count()
+    again = stream_jobs.risk_backfill_job(spark, tiny_dir, now=now(), out=out)
+    assert again.columns == stream_jobs.RISK_COLUMNS + ["year", "month", "day"]
+    n_again = again.count()
+    twice = stream_jobs.risk_backfill_job(spark, tiny_dir, now=now(), out=out)
+    assert twice.count() == n_again == n_other
+    lines = K.read_lines(spark, out + "/lines", ["year", "month", "day"])
+    per_day = {(r.year, r.month, r.day): r["count"] for r in lines.groupBy("year", "month", "day").count().collect()}
+    assert per_day == {("2025", "01", "07"): n_other, ("2025", "01", "08"): n_other}

@@ -5,22 +5,20 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A character Java's Character.isWhitespace rejects (the risk job's blank test, String.isBlank).
-_JAVA_VISIBLE = "\\P{javaWhitespace}"
-
-# A character Python's str.isspace rejects (the activity job's blank test, str.strip): Unicode white space
-# plus the four information separators U+001C to U+001F.
-_PYTHON_VISIBLE = "(?U)[^\\s\\x1c-\\x1f]"
+# A character that is not white space: not Unicode White_Space (space, tab, line breaks, no-break and other
+# Unicode spaces) and not one of the information separators U+001C to U+001F, which both consumers' blank
+# tests also skip.
+_VISIBLE = "(?U)[^\\s\\x1c-\\x1f]"
 
 
 def has_visible_char(value: Column) -> Column:
-    """True when ``value`` holds a character that is not white space (Java's definition); NULL gives false."""
-    return F.coalesce(value.rlike(_JAVA_VISIBLE), F.lit(False))
+    """True when ``value`` holds a character that is not white space; NULL gives false."""
+    return F.coalesce(value.rlike(_VISIBLE), F.lit(False))
 
 
 def has_visible_char_unicode(value: Column) -> Column:
-    """True when ``value`` holds a character that is not Unicode white space (Python's definition)."""
-    return F.coalesce(value.rlike(_PYTHON_VISIBLE), F.lit(False))
+    """Same test as :func:`has_visible_char` (the activity consumer's ``str.strip`` definition)."""
+    return has_visible_char(value)
 
 
 def decode_utf8(raw: Column) -> Column:

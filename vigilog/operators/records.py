@@ -26,12 +26,12 @@ def filter_parsed(df: DataFrame, condition: Column) -> DataFrame:
 
 
 def drop_blank(df: DataFrame, value: str = "value") -> DataFrame:
-    """Drop rows whose value is null, empty or only white space (Java's white-space definition)."""
+    """Drop rows whose value is null, empty or only white space (Unicode white space and U+001C-U+001F)."""
     return df.where(T.has_visible_char(F.col(value)))
 
 
 def drop_blank_unicode(df: DataFrame, value: str = "value") -> DataFrame:
-    """Drop rows whose value is null, empty or only Unicode white space (Python's definition)."""
+    """Drop rows whose value is null, empty or only white space, as the activity consumer tests it."""
     return df.where(T.has_visible_char_unicode(F.col(value)))
 
 

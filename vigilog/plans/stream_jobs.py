@@ -9,6 +9,8 @@ pass over the landed input. A long-running deployment passes ``trigger={"process
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -145,7 +147,8 @@ def risk_backfill_job(spark: SparkSession, folder: str, now: Column | None = Non
     """
     session.configure(spark)
     out = _out(spark, "risk-backfill", out)
-    now = F.current_timestamp() if now is None else now
+    # One processing time for the run, so the folder written and the folder read back are the same day.
+    now = F.lit(dt.datetime.now(dt.timezone.utc)) if now is None else now
     landed = spark.read.parquet(table_path(folder, "auth_stream"))
     if window is not None:
         low, high = window
@@ -157,8 +160,9 @@ def risk_backfill_job(spark: SparkSession, folder: str, now: Column | None = Non
      .partitionBy(*DAY_COLS).text(out + "/lines"))
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .option("maxRecordsPerFile", per_file).partitionBy(*DAY_COLS).parquet(out + "/records"))
-    day = spark.range(1).select(*[c.alias(n) for n, c in T.utc_date_parts(now).items()])
-    return read_risk_records(spark, out).join(day, DAY_COLS, "left_semi")
+    day = T.utc_date_parts(now)
+    same_day = (F.col("year") == day["year"]) & (F.col("month") == day["month"]) & (F.col("day") == day["day"])
+    return read_risk_records(spark, out).where(same_day)
 
 
 def activity_stream_rows(stream: DataFrame, now: Column | None = None) -> DataFrame:

@@ -43,14 +43,15 @@ def resent_payloads(spark: SparkSession, folder: str) -> DataFrame:
     return per_value.where(F.col("copies") >= 2)
 
 
-# Characters Java's Character.isWhitespace accepts, as a DuckDB (RE2) class.
-_DUCKDB_JAVA_WS = "[^ \\t\\n\\x0b\\x0c\\r\\x1c-\\x1f\\x{1680}\\x{2000}-\\x{2006}\\x{2008}-\\x{200a}\\x{2028}\\x{2029}\\x{205f}\\x{3000}]"
+# A character that is not white space (as in vigilog.functions.text), as a DuckDB (RE2) class.
+_DUCKDB_VISIBLE = ("[^ \\t\\n\\x0b\\x0c\\r\\x1c-\\x1f\\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}\\x{2028}\\x{2029}"
+                   "\\x{202f}\\x{205f}\\x{3000}]")
 
 RESENT_PAYLOADS_SQL = f"""
 WITH pairs AS (
   SELECT value, shard_id, seq_no, min(arrival_ts) AS first_arrival, max(arrival_ts) AS last_arrival
   FROM auth_stream
-  WHERE value IS NOT NULL AND regexp_matches(value, '{_DUCKDB_JAVA_WS}')
+  WHERE value IS NOT NULL AND regexp_matches(value, '{_DUCKDB_VISIBLE}')
   GROUP BY value, shard_id, seq_no
 )
 SELECT value, CAST(count(*) AS BIGINT) AS copies, min(seq_no) AS first_seq_no, max(seq_no) AS last_seq_no,
