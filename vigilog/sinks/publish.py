@@ -6,13 +6,16 @@ are reached through a *sender*: a picklable factory returning an object with
 sent). :func:`keyed_publish` runs senders inside the tasks with ``mapInPandas``: each task sends its own
 rows in batches, so publishing scales with the number of tasks and nothing passes through the driver.
 
-A batch whose ``send`` raises counts as wholly failed; nothing is retried. A retried Spark task sends its
-rows again, so delivery is at least once: persist the statuses (see :func:`publish_and_record`) before
-summarising them.
+A batch whose ``send`` raises counts as wholly failed; nothing is retried. Each batch has a stable id
+(task partition and batch number); a sender whose ``send`` accepts ``batch_id`` gets it, so a Spark task
+that is retried after losing its executor re-sends the same batches under the same ids and an idempotent
+target (like :class:`FolderStreamSender`) keeps one copy. Persist the statuses (see
+:func:`publish_and_record`) before summarising them, so they are not recomputed.
 """
 
 from __future__ import annotations
 
+import inspect
 import json
 import os
 import uuid
@@ -70,11 +73,15 @@ def keyed_publish(
         ctx = TaskContext.get()
         task_part = ctx.partitionId() if ctx is not None else 0
         sender = make_sender()
+        takes_id = "batch_id" in inspect.signature(sender.send).parameters
         for i, batch in enumerate(_batches(frames, batch_size)):
             keys = batch[key].astype(str).tolist()
             values = [v.encode("utf-8") for v in batch[value].tolist()]
             try:
-                errors = list(sender.send(keys, values))
+                if takes_id:
+                    errors = list(sender.send(keys, values, batch_id=f"{task_part:05d}-{i:08d}"))
+                else:
+                    errors = list(sender.send(keys, values))
                 if len(errors) != len(keys):
                     raise RuntimeError("sender returned a wrong number of statuses")
             except Exception as exc:
@@ -122,7 +129,7 @@ class FolderStreamSender:
     """A sender that lands each batch as one JSON-lines file in a shared folder (a file-backed stream).
 
     Each line is ``{"partition_key": ..., "data": ...}``; files are written under a temporary name and
-    renamed, so readers never see partial batches.
+    renamed, so readers never see partial batches, and a batch re-sent under the same id replaces its file.
     """
 
     shard_id = "folder-0"
@@ -130,10 +137,10 @@ class FolderStreamSender:
     def __init__(self, folder: str):
         self.folder = folder
 
-    def send(self, keys: list[str], values: list[bytes]) -> list[str | None]:
+    def send(self, keys: list[str], values: list[bytes], batch_id: str | None = None) -> list[str | None]:
         os.makedirs(self.folder, exist_ok=True)
-        name = uuid.uuid4().hex
-        tmp = os.path.join(self.folder, f".{name}.tmp")
+        name = f"batch-{batch_id}" if batch_id else uuid.uuid4().hex
+        tmp = os.path.join(self.folder, f".{name}.{uuid.uuid4().hex}.tmp")
         with open(tmp, "w", encoding="utf-8") as out:
             for k, v in zip(keys, values):
                 out.write(json.dumps({"partition_key": k, "data": v.decode("utf-8")}, ensure_ascii=False) + "\n")
