@@ -134,12 +134,13 @@ class FolderStreamSender:
 
     shard_id = "folder-0"
 
-    def __init__(self, folder: str):
+    def __init__(self, folder: str, run_id: str | None = None):
         self.folder = folder
+        self.run_id = run_id or uuid.uuid4().hex
 
     def send(self, keys: list[str], values: list[bytes], batch_id: str | None = None) -> list[str | None]:
         os.makedirs(self.folder, exist_ok=True)
-        name = f"batch-{batch_id}" if batch_id else uuid.uuid4().hex
+        name = f"{self.run_id}-{batch_id}" if batch_id else uuid.uuid4().hex
         tmp = os.path.join(self.folder, f".{name}.{uuid.uuid4().hex}.tmp")
         with open(tmp, "w", encoding="utf-8") as out:
             for k, v in zip(keys, values):
@@ -149,8 +150,10 @@ class FolderStreamSender:
 
 
 def folder_sender(folder: str) -> Callable[[], FolderStreamSender]:
-    """A picklable factory of :class:`FolderStreamSender` for ``folder``."""
-    return lambda: FolderStreamSender(folder)
+    """A picklable factory of :class:`FolderStreamSender` for ``folder``; one run id per factory, so retried
+    tasks of the same publish replace their own batches and separate publishes never collide."""
+    run_id = uuid.uuid4().hex
+    return lambda: FolderStreamSender(folder, run_id)
 
 
 def read_landed(spark: SparkSession, folder: str) -> DataFrame:
