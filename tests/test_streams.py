@@ -40,7 +40,7 @@ def test_risk_job_restarts_without_loss_or_repeats(spark, tiny_dir, tmp_path):
     first, second = table.where("seq_no % 2 = 0"), table.where("seq_no % 2 = 1")
 
     def run(trigger):
-        stream = SRC.read_file_stream(spark, landing, table.schema)
+        stream = SRC.read_file_stream(spark, landing, table.schema, start=SRC.EARLIEST)
         return stream_jobs.start_risk_job(spark, stream, out, now=now(), trigger=trigger)
 
     first.write.parquet(landing, mode="append")

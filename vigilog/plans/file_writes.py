@@ -33,7 +33,7 @@ def line_file_write(spark: SparkSession, folder: str, out: str | None = None, st
     if streaming:
         session.configure(spark)
         stream = SRC.read_file_stream(spark, table_path(folder, "auth_stream") + "*",
-                                      table_schema(spark, folder, "auth_stream"))
+                                      table_schema(spark, folder, "auth_stream"), start=SRC.EARLIEST)
         rows = R.drop_blank(stream.select("value")).select(F.col("value").alias("line"))
         runner.run_until_done(runner.start_file_sink(rows, out + "/data", out + "/_checkpoints/data", fmt="text",
                                                      trigger=runner.AVAILABLE_NOW))
@@ -98,7 +98,7 @@ def rolling_file_write(spark: SparkSession, folder: str, max_bytes: int = K.MAX_
     per_file = bounded_records_per_file(values, max_bytes)
     if streaming:
         stream = SRC.read_file_stream(spark, table_path(folder, "activity_stream") + "*",
-                                      table_schema(spark, folder, "activity_stream"))
+                                      table_schema(spark, folder, "activity_stream"), start=SRC.EARLIEST)
         rows = R.drop_blank(stream.select("value")).select(F.col("value").alias("line"))
         q = runner.start_file_sink(rows, out + "/data", out + "/_checkpoints/data", fmt="text",
                                    trigger=trigger or runner.AVAILABLE_NOW, max_records_per_file=per_file)

@@ -7,10 +7,11 @@ Three kinds of source give the same shape of rows:
 * records already landed as files (``fmt="parquet"`` etc.), read as a file stream: new files are picked up
   as they land, and the checkpoint remembers which were processed.
 
-A start position is always explicit: ``"earliest"``, ``"latest"`` or a UTC time. Spark's own default for
-streams is ``latest``. For file streams, ``latest`` skips files that existed when the query was first
-started (their modification time is before the recorded start), and a time keeps records whose arrival time
-is at or after it.
+A start position is always explicit: ``"earliest"``, ``"latest"`` or a UTC time; no reader has a default.
+The jobs' own defaults are the constants below (the enrichment jobs and the stream table start at the
+latest record, the archive job at the earliest). For file streams, ``latest`` skips files that existed when
+the query was first started (their modification time is before the recorded start), and a time keeps
+records whose arrival time is at or after it.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ import datetime as dt
 import json
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -28,6 +29,11 @@ from vigilog.functions import text as T
 EARLIEST = "earliest"
 LATEST = "latest"
 
+# Default start positions of the jobs.
+ENRICHMENT_JOB_START = LATEST
+STREAM_TABLE_START = LATEST
+ARCHIVE_JOB_START = EARLIEST
+
 STREAM_COLUMNS = ["seq_no", "shard_id", "partition_key", "arrival_ts", "value"]
 BROKER_COLUMNS = ["topic", "partition", "offset", "key", "value", "timestamp"]
 
@@ -41,8 +47,9 @@ def _start_time(start) -> dt.datetime | None:
 
 
 def resolve_latest(checkpoint: str | None) -> dt.datetime:
-    """The wall-clock time ``latest`` means for a file stream: recorded in the checkpoint folder on first
-    start and read back on restarts, so a restart does not skip what arrived while the job was down."""
+    """The wall-clock time ``latest`` means for a file stream: recorded in a local checkpoint folder on
+    first start and read back on restarts, so a restart does not skip what arrived while the job was down.
+    For checkpoints on remote storage pass the start time itself instead of ``latest``."""
     now = dt.datetime.now(dt.timezone.utc)
     if not checkpoint or "://" in checkpoint:
         return now
@@ -60,8 +67,9 @@ def read_file_stream(
     spark: SparkSession,
     path: str,
     schema: StructType,
+    *,
+    start,
     fmt: str = "parquet",
-    start=EARLIEST,
     time_column: str = "arrival_ts",
     checkpoint: str | None = None,
     max_files_per_trigger: int | None = None,
@@ -83,7 +91,7 @@ def read_record_stream(
     spark: SparkSession,
     stream_name: str,
     region: str,
-    start=LATEST,
+    start,
     fmt: str = "kinesis",
     options: dict[str, str] | None = None,
 ) -> DataFrame:
@@ -112,7 +120,7 @@ def kafka_options(
     bootstrap_servers: str,
     topic: str,
     group_id: str | None = None,
-    start=EARLIEST,
+    start=ARCHIVE_JOB_START,
     security: dict[str, str] | None = None,
 ) -> dict[str, str]:
     """Options for Spark's Kafka source: one topic, a consumer group, a start position and TLS settings.
@@ -145,8 +153,3 @@ def topic_values(messages: DataFrame, topic: str) -> DataFrame:
     """
     return messages.where(F.col("topic") == topic).select(
         "topic", "partition", "offset", T.decode_utf8(F.col("value")).alias("value"))
-
-
-def value_text(value: Column) -> Column:
-    """Alias for :func:`vigilog.functions.text.decode_utf8`."""
-    return T.decode_utf8(value)
