@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 import model
 from vigilog import session
-from vigilog.operators import records as R
 from vigilog.operators import risk
 from vigilog.plans import risk_reports
 

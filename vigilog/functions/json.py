@@ -26,6 +26,8 @@ _JSON_WS = "[ \\t\\n\\r]*"
 
 # Options that make Spark's JSON reader follow RFC 8259 plus Python's non-finite numbers.
 _STRICT_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
+# The same, keeping malformed input in a column instead of parsing fields (a validation-only read).
+_CHECK_OPTIONS = {**_STRICT_OPTIONS, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_malformed"}
 
 
 def parse_lenient(value: Column) -> Column:
@@ -36,14 +38,16 @@ def parse_lenient(value: Column) -> Column:
 def parse_strict(value: Column) -> Column:
     """Parse ``value`` as exactly one JSON value followed only by white space. NULL when rejected.
 
-    Spark's JSON reader stops after the first complete value, so trailing text is detected by parsing the value
-    twice, inside ``[ ... ]`` and inside ``{"k": ... }``. Text after the value makes the first parse fail unless
+    Spark's JSON reader stops after the first complete value, so trailing text is detected by reading the value
+    twice, inside ``[ ... ]`` and inside ``{"k": ... }``. Text after the value makes the first read fail unless
     it starts with ``]`` and the second unless it starts with ``}``; it cannot start with both, so the value is
-    whole exactly when the array holds one element and the object parses.
+    whole exactly when the array holds one element and the object reads. The second read only validates (its
+    schema has no field ``k``, so the value's tokens are skipped, not converted).
     """
     as_array = F.from_json(F.concat(F.lit("["), value, F.lit("]")), "array<variant>", _STRICT_OPTIONS)
-    as_object = F.from_json(F.concat(F.lit('{"k":'), value, F.lit("}")), "map<string,variant>", _STRICT_OPTIONS)
-    whole = (F.size(as_array) == 1) & as_object.isNotNull()
+    check = F.from_json(F.concat(F.lit('{"k":'), value, F.lit("}")), "struct<_unused: int, _malformed: string>",
+                        _CHECK_OPTIONS)
+    whole = (F.size(as_array) == 1) & check["_malformed"].isNull()
     return F.when(whole, F.get(as_array, 0))
 
 

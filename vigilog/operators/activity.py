@@ -31,8 +31,6 @@ SENSITIVE_PATHS = ("/olb/transfer/initiate.do", "/olb/payment/neft.do")
 RAW_RECORD_WIDTH = 500
 FAILED_STATUS_TEXT = "PROCESSING_FAILED"
 
-FLAG_COLUMNS = ["status", "is_failed_auth", "is_successful", "is_suspicious", "event_date", "event_date_added"]
-
 
 def _kind(_f: J.Field, k: Column) -> Column:
     return k
