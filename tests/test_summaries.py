@@ -154,3 +154,22 @@ def test_arrival_lag_summary(spark, small_dir):
                 continue
             late += (r.arrival_ts - event).total_seconds() > 600
     assert sum(r.late for r in rows) == late
+
+
+def test_stream_intake_summary(spark, odd_dir):
+    want = {}
+    for r in spark.read.parquet(f"{odd_dir}/auth_stream.parquet").collect():
+        key = (r.shard_id, r.arrival_ts.replace(minute=0, second=0, microsecond=0))
+        w = want.setdefault(key, [0, 0, 0, 0, 0, set()])
+        w[0] += 1
+        if model.java_blank(r.value):
+            w[1] += 1
+        else:
+            kind = model.classify(r.value)
+            w[2] += kind == "malformed"
+            w[3] += kind == "object"
+            w[4] += kind == "non_object"
+        w[5].add(r.seq_no)
+    got = {(r.shard_id, r.arrival_hour): (r.records, r.blank, r.malformed, r.objects, r.other_json, r.replayed)
+           for r in risk_reports.stream_intake_summary(spark, odd_dir).collect()}
+    assert got == {k: (v[0], v[1], v[2], v[3], v[4], v[0] - len(v[5])) for k, v in want.items()}

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vigilog.functions import json as J
+from vigilog.functions import text as T
 from vigilog.operators import records as R
 from vigilog.operators.risk import Rule, default_rules, is_internal_ip
 
@@ -162,3 +163,23 @@ def arrival_lag_summary(objects: DataFrame) -> DataFrame:
         F.percentile_approx("lag_s", 0.99).alias("p99_lag_s"),
         F.max("lag_s").alias("max_lag_s"),
     )
+
+
+def intake_summary(parsed: DataFrame) -> DataFrame:
+    """Per (shard, arrival hour): rows received, blank, malformed, objects, other JSON, and replayed rows.
+
+    ``parsed`` holds raw rows with their lenient parse in ``_parsed`` (NULL for blank rows). Replays are rows
+    beyond the first of each (shard, sequence number) within the hour; the distinct count is a two-level
+    aggregation, so a much-replayed record does not gather in one task.
+    """
+    value = F.col("value")
+    blank = ~T.has_visible_char(value)
+    obj = J.is_object(value, F.col(R.PARSED))
+    return parsed.groupBy("shard_id", F.date_trunc("hour", "arrival_ts").alias("arrival_hour")).agg(
+        F.count(F.lit(1)).alias("records"),
+        _count_if(blank).alias("blank"),
+        _count_if(~blank & F.col(R.PARSED).isNull()).alias("malformed"),
+        _count_if(obj).alias("objects"),
+        _count_if(~blank & F.col(R.PARSED).isNotNull() & ~obj).alias("other_json"),
+        (F.count(F.lit(1)) - F.count_distinct("seq_no")).alias("replayed"),
+    )

@@ -178,3 +178,12 @@ def arrival_lag_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per arrival hour, how late auth log objects reach the stream compared with their event time."""
     base = read_spread(spark, folder, AUTH_TABLE, [*ID_COLS, "value", "arrival_ts"])
     return S.arrival_lag_summary(R.auth_objects(base))
+
+
+def stream_intake_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per shard and arrival hour: auth records received, blank, malformed, objects, other JSON, replays."""
+    session.configure(spark)
+    base = read_spread(spark, folder, AUTH_TABLE, ["seq_no", "shard_id", "arrival_ts", "value"])
+    visible = T.has_visible_char(F.col("value"))
+    parsed = base.withColumn(R.PARSED, F.when(visible, J.parse_lenient(F.col("value"))))
+    return S.intake_summary(parsed)
