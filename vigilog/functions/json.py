@@ -35,6 +35,20 @@ def parse_lenient(value: Column) -> Column:
     return F.try_parse_json(value)
 
 
+def strict_parts(value: Column) -> tuple[Column, Column]:
+    """The two reads behind :func:`parse_strict`: the value as a one-element array, and whether it is whole
+    as an object member (see there)."""
+    as_array = F.from_json(F.concat(F.lit("["), value, F.lit("]")), "array<variant>", _STRICT_OPTIONS)
+    check = F.from_json(F.concat(F.lit('{"k":'), value, F.lit("}")), "struct<_unused: int, _malformed: string>",
+                        _CHECK_OPTIONS)
+    return as_array, check["_malformed"].isNull()
+
+
+def strict_value(as_array: Column, whole: Column) -> Column:
+    """The parsed value from the parts of :func:`strict_parts`; NULL when rejected."""
+    return F.when((F.size(as_array) == 1) & whole, F.get(as_array, 0))
+
+
 def parse_strict(value: Column) -> Column:
     """Parse ``value`` as exactly one JSON value followed only by white space. NULL when rejected.
 
@@ -44,11 +58,7 @@ def parse_strict(value: Column) -> Column:
     whole exactly when the array holds one element and the object reads. The second read only validates (its
     schema has no field ``k``, so the value's tokens are skipped, not converted).
     """
-    as_array = F.from_json(F.concat(F.lit("["), value, F.lit("]")), "array<variant>", _STRICT_OPTIONS)
-    check = F.from_json(F.concat(F.lit('{"k":'), value, F.lit("}")), "struct<_unused: int, _malformed: string>",
-                        _CHECK_OPTIONS)
-    whole = (F.size(as_array) == 1) & check["_malformed"].isNull()
-    return F.when(whole, F.get(as_array, 0))
+    return strict_value(*strict_parts(value))
 
 
 def starts_object(value: Column) -> Column:

@@ -41,8 +41,14 @@ def with_lenient_parse(df: DataFrame, value: str = "value") -> DataFrame:
 
 
 def with_strict_parse(df: DataFrame, value: str = "value") -> DataFrame:
-    """Add ``_parsed``: ``value`` parsed as exactly one JSON value (NaN allowed), NULL when rejected."""
-    return df.withColumn(PARSED, J.parse_strict(F.col(value)))
+    """Add ``_parsed``: ``value`` parsed as exactly one JSON value (NaN allowed), NULL when rejected.
+
+    The array read is a column of its own, so the value is read once although the result uses it twice.
+    """
+    as_array, whole = J.strict_parts(F.col(value))
+    parts = df.withColumns({"_strict_array": as_array, "_strict_whole": whole})
+    return parts.withColumn(PARSED, J.strict_value(F.col("_strict_array"), F.col("_strict_whole"))).drop(
+        "_strict_array", "_strict_whole")
 
 
 def json_kind(value: Column, parsed: Column) -> Column:

@@ -89,7 +89,8 @@ def activity_outcome_counts(spark: SparkSession, folder: str) -> DataFrame:
     """
     raw = _activity(spark, folder)
     visible = T.has_visible_char_unicode(F.col("value"))
-    parsed = raw.withColumn(R.PARSED, F.when(visible, J.parse_strict(F.col("value"))))
+    parsed = R.with_strict_parse(raw)
+    parsed = parsed.withColumn(R.PARSED, F.when(visible, F.col(R.PARSED)))
     a = A.analyse(parsed)
     keep = F.col(R.PARSED).isNotNull()
     ok = keep & ~F.col("_fails")
