@@ -146,3 +146,13 @@ def test_backfill_replaces_only_its_day(spark, tiny_dir):
     lines = K.read_lines(spark, out + "/lines", ["year", "month", "day"])
     per_day = {(r.year, r.month, r.day): r["count"] for r in lines.groupBy("year", "month", "day").count().collect()}
     assert per_day == {("2025", "01", "07"): n_other, ("2025", "01", "08"): n_other}
+
+
+def test_activity_job_matches_batch_enrichment(spark, tiny_dir):
+    records = stream_jobs.activity_enrichment_job(spark, tiny_dir, now=now())
+    got = sorted((r.seq_no, r.envelope, r.is_failed_auth, r.is_suspicious, r.event_date) for r in records.collect())
+    session.configure(spark)
+    from vigilog.operators import activity as A
+    batch = A.enrich(spark.read.parquet(f"{tiny_dir}/activity_stream.parquet"), now=now())
+    want = sorted((r.seq_no, r.envelope, r.is_failed_auth, r.is_suspicious, r.event_date) for r in batch.collect())
+    assert got == want

@@ -1,8 +1,8 @@
 """Catalog access: read a table from the first usable database, and list every table with proof of access.
 
 Catalog metadata (databases, tables, types, locations) is small and lives in the metastore, so listing it is
-driver-side by nature; reading the tables is not: all per-table row counts are computed by one Spark job
-(one aggregation per table, combined with ``unionByName``).
+driver-side by nature; reading the tables is not: per-table row counts are computed by Spark jobs of up to
+100 tables each (one aggregation per table, combined with ``unionByName``), and only the counts come back.
 
 Catalogs that mirror an external metastore often keep the external type and location as table properties;
 the ``catalog.table_type`` and ``catalog.location`` properties, when present, take precedence over Spark's
@@ -104,16 +104,30 @@ def catalog_inventory(spark: SparkSession, databases: list[str] | None = None) -
     for e in entries:
         ordinals[e.database] = ordinals.get(e.database, 0) + 1
         meta.append((e.database, ordinals[e.database], e.name, e.table_type, e.location))
-    counts = None
-    for db, _o, name, _k, _l in meta:
+    if not meta:
+        return spark.createDataFrame([], INVENTORY_SCHEMA)
+    counts = []
+    for start in range(0, len(meta), COUNT_BATCH):
+        counts.extend(_row_counts(spark, [(db, name) for db, _o, name, _k, _l in meta[start:start + COUNT_BATCH]]))
+    rows = [(db, o, name, k, loc, counts[i]) for i, (db, o, name, k, loc) in enumerate(meta)]
+    return spark.createDataFrame(rows, INVENTORY_SCHEMA)
+
+
+# Tables counted per Spark job, which keeps each job's plan small for catalogs of many tables.
+COUNT_BATCH = 100
+
+
+def _row_counts(spark: SparkSession, tables: list[tuple[str, str]]) -> list[int | None]:
+    """Row counts of ``tables`` in one job (NULL for a table that cannot be read)."""
+    parts = []
+    for i, (db, name) in enumerate(tables):
         try:
             one = spark.table(f"`{db}`.`{name}`").agg(F.count(F.lit(1)).alias("row_count"))
         except Exception:
             one = spark.range(1).select(F.lit(None).cast("bigint").alias("row_count"))
-        one = one.select(F.lit(db).alias("database_name"), F.lit(name).alias("table_name"), "row_count")
-        counts = one if counts is None else counts.unionByName(one)
-    listing = spark.createDataFrame(meta, "database_name STRING, ordinal INT, table_name STRING, "
-                                          "table_type STRING, location STRING")
-    if counts is None:
-        return spark.createDataFrame([], INVENTORY_SCHEMA)
-    return listing.join(counts, ["database_name", "table_name"], "left").select(*INVENTORY_SCHEMA.fieldNames())
+        parts.append(one.select(F.lit(i).alias("i"), "row_count"))
+    union = parts[0]
+    for part in parts[1:]:
+        union = union.unionByName(part)
+    found = {r["i"]: r["row_count"] for r in union.collect()}
+    return [found.get(i) for i in range(len(tables))]
