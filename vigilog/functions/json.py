@@ -96,35 +96,36 @@ def kind(v: Column) -> Column:
     ``fraction`` is any number written with a fraction or an exponent (a double to a Java tree parser).
     """
     names = F.create_map(*[F.lit(x) for pair in _KINDS.items() for x in pair])
-    word = F.regexp_extract(F.schema_of_variant(v), "^[A-Z]+", 0)
+    word = F.substring_index(F.substring_index(F.schema_of_variant(v), "<", 1), "(", 1)
     return F.when(v.isNull(), F.lit("absent")).otherwise(F.coalesce(F.try_element_at(names, word), F.lit("other")))
 
 
 class Field:
-    """A VARIANT field value ``v``, its :func:`kind` ``k`` and its text ``s``.
+    """A VARIANT field value ``v``, its :func:`kind` ``k``, its text ``s`` and its numeric views.
 
     ``s`` is the string itself for strings, the JSON text for arrays and objects, ``true``/``false`` and the
-    shortest decimal or Java double text for numbers, so the numeric views ``d`` (double) and ``n`` (integral
-    decimal) are exact casts of it and need no second variant lookup.
+    number's text for numbers. ``d`` is the value as a double (numbers only) and ``n`` as a bigint (integers
+    that fit), both NULL otherwise, so no text is ever cast speculatively.
     """
 
-    def __init__(self, v: Column, k: Column, s: Column):
-        self.v, self.k, self.s = v, k, s
+    def __init__(self, v: Column, k: Column, s: Column, d: Column, n: Column):
+        self.v, self.k, self.s, self.d, self.n = v, k, s, d, n
 
-    @property
-    def d(self) -> Column:
-        return self.s.try_cast("double")
-
-    @property
-    def n(self) -> Column:
-        return self.s.try_cast("decimal(38,0)")
+    @staticmethod
+    def casts(v: Column, k: Column) -> tuple[Column, Column, Column]:
+        """``(s, d, n)`` for the value ``v`` of kind ``k``."""
+        s = F.try_variant_get(v, "$", "string")
+        d = F.when(k.isin("integer", "fraction"), F.try_variant_get(v, "$", "double"))
+        n = F.when(k == "integer", F.try_variant_get(v, "$", "bigint"))
+        return s, d, n
 
     @staticmethod
     def of(v, k: Column | None = None) -> "Field":
         """A view of ``v`` (a Column, or already a Field)."""
         if isinstance(v, Field):
             return v
-        return Field(v, kind(v) if k is None else k, F.try_variant_get(v, "$", "string"))
+        k = kind(v) if k is None else k
+        return Field(v, k, *Field.casts(v, k))
 
 
 def java_trim(s: Column) -> Column:
@@ -150,9 +151,14 @@ def java_text(v: Column, default: str, k: Column | None = None) -> Column:
     )
 
 
-def _wrap_int32(n: Column) -> Column:
-    """Keep the low 32 bits of an integral number, as a Java narrowing conversion does."""
-    m = F.pmod(n, F.lit(4294967296))
+def _wrap_int32(n: Column, text: Column) -> Column:
+    """Keep the low 32 bits of an integer, as a Java narrowing conversion does.
+
+    ``n`` is the integer as a bigint (NULL when it does not fit); larger integers are taken from ``text``.
+    """
+    low = n.bitwiseAND(F.lit(0xFFFFFFFF))
+    wide = F.pmod(text.try_cast("decimal(38,0)"), F.lit(4294967296)).cast("bigint")
+    m = F.coalesce(low, wide)
     return F.when(m >= 2147483648, m - 4294967296).otherwise(m).cast("int")
 
 
@@ -182,7 +188,7 @@ def java_int(v: Column, k: Column | None = None) -> Column:
     as_int = F.when(t.startswith("+"), F.substring(t, 2, 1 << 30)).otherwise(t).try_cast("int")
     as_double = F.when(k == "fraction", f.d).when(k == "string", t.try_cast("double"))
     return F.coalesce(
-        F.when(k == "integer", _wrap_int32(f.n))
+        F.when(k == "integer", _wrap_int32(f.n, f.s))
         .when(k == "boolean", F.when(f.s == "true", F.lit(1)).otherwise(F.lit(0)))
         .when(digits, as_int)
         .when(k.isin("fraction", "string"), _saturate_int32(as_double)),
@@ -285,13 +291,14 @@ def read_fields(df, parsed: Column, readers: dict):
     keys = sorted({key for key, _ in readers.values()})
     slot = {key: f"_f{i}" for i, key in enumerate(keys)}
     with_values = df.withColumns({slot[key]: field(parsed, key) for key in keys})
+    with_kinds = with_values.withColumns({slot[key] + "k": kind(F.col(slot[key])) for key in keys})
     casts = {}
     for key in keys:
-        v = F.col(slot[key])
-        casts[slot[key] + "k"] = kind(v)
-        casts[slot[key] + "s"] = F.try_variant_get(v, "$", "string")
-    with_casts = with_values.withColumns(casts)
-    views = {key: Field(*[F.col(slot[key] + x) for x in ("", "k", "s")]) for key in keys}
+        s_, d_, n_ = Field.casts(F.col(slot[key]), F.col(slot[key] + "k"))
+        casts.update({slot[key] + "s": s_, slot[key] + "d": d_, slot[key] + "n": n_})
+    with_casts = with_kinds.withColumns(casts)
+    casts.update({slot[key] + "k": None for key in keys})
+    views = {key: Field(*[F.col(slot[key] + x) for x in ("", "k", "s", "d", "n")]) for key in keys}
     out = with_casts.withColumns({
         name: reader(views[key], views[key].k) for name, (key, reader) in readers.items()
     })
