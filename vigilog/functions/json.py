@@ -96,8 +96,15 @@ def kind(v: Column) -> Column:
     ``fraction`` is any number written with a fraction or an exponent (a double to a Java tree parser).
     """
     names = F.create_map(*[F.lit(x) for pair in _KINDS.items() for x in pair])
-    word = F.substring_index(F.substring_index(F.schema_of_variant(v), "<", 1), "(", 1)
-    return F.when(v.isNull(), F.lit("absent")).otherwise(F.coalesce(F.try_element_at(names, word), F.lit("other")))
+    schema = F.schema_of_variant(v)
+    word = F.substring_index(F.substring_index(schema, "<", 1), "(", 1)
+    # Integers beyond the bigint range are stored as DECIMAL(p,0) with p of 19 or more.
+    wide_integer = (word == "DECIMAL") & schema.rlike("^DECIMAL\\((19|[23][0-9]),0\\)$")
+    return (
+        F.when(v.isNull(), F.lit("absent"))
+        .when(wide_integer, F.lit("integer"))
+        .otherwise(F.coalesce(F.try_element_at(names, word), F.lit("other")))
+    )
 
 
 class Field:
