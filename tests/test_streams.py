@@ -126,7 +126,8 @@ def test_activity_job_writes_lines_logs_and_records(spark, tiny_dir):
     logs = K.read_lines(spark, out + "/logs", ["bucket"])
     suspicious = records.where("is_suspicious").count()
     enriched = records.where("NOT envelope").count()
-    assert logs.count() == enriched + 2 * suspicious
+    assert logs.count() == enriched + suspicious
+    assert K.read_lines(spark, out + "/alerts", ["bucket"]).count() == suspicious
     for r in records.where("NOT envelope").limit(20).collect():
         line = json.loads(r.line)
         assert line["is_suspicious"] == r.is_suspicious and "processing_timestamp" in line

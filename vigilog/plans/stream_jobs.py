@@ -177,8 +177,8 @@ def activity_enrichment_job(spark: SparkSession, folder: str, now: Column | None
     """Stream activity records, drop invalid JSON, flag, log and alert, write JSON lines per hour bucket.
 
     The typed records (flags, JSON line, audit and alert lines) go to ``out/records/bucket=``; the JSON lines
-    (``out/lines/bucket=``) and the audit, warning and alert log lines (``out/logs/bucket=``) are derived from
-    the committed records, so each value is parsed once.
+    (``out/lines/bucket=``), the audit and warning log lines (``out/logs/bucket=``) and the alert side output
+    (``out/alerts/bucket=``) are derived from the committed records, so each value is parsed once.
     """
     out = _out(spark, "activity-job", out)
     stream = _stream(spark, folder, "activity_stream", start=start, checkpoint=out + "/_checkpoints/records")
@@ -190,13 +190,15 @@ def activity_enrichment_job(spark: SparkSession, folder: str, now: Column | None
     records = spark.readStream.schema(ACTIVITY_SCHEMA).parquet(out + "/records")
     logs = records.select(F.explode(F.array_compact(F.array(
         F.col("audit"),
-        F.when(F.col("is_suspicious"), F.concat(F.lit(A.WARNING_PREFIX), F.col("audit"))),
-        F.col("alert")))).alias("log"), "bucket")
+        F.when(F.col("is_suspicious"), F.concat(F.lit(A.WARNING_PREFIX), F.col("audit")))))).alias("log"), "bucket")
+    alerts = records.where(F.col("alert").isNotNull()).select("alert", "bucket")
     runner.run_until_done(
         start_line_files(spark, out + "/records", ACTIVITY_SCHEMA, out + "/lines", out + "/_checkpoints/lines",
                          ["bucket"], trigger=runner.AVAILABLE_NOW),
         runner.start_file_sink(logs, out + "/logs", out + "/_checkpoints/logs", fmt="text",
                                partition_by=["bucket"], trigger=runner.AVAILABLE_NOW, max_records_per_file=per_file),
+        runner.start_file_sink(alerts, out + "/alerts", out + "/_checkpoints/alerts", fmt="text",
+                               partition_by=["bucket"], trigger=runner.AVAILABLE_NOW, max_records_per_file=per_file),
     )
     return spark.read.schema(ACTIVITY_SCHEMA).parquet(out + "/records").drop("audit", "alert")
 
