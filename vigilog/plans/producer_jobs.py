@@ -120,3 +120,27 @@ def keyed_publish(spark: SparkSession, folder: str, make_sender=None, batch_size
         receipts_folder = session.run_dir(spark, "keyed-publish") + "/receipts"
     statuses = P.keyed_publish(records, make_sender, batch_size)
     return P.publish_and_record(statuses, "activity-log-stream", receipts_folder)
+
+
+# Reference SQL (DuckDB) for the reports whose result SQL states exactly.
+PARTITION_KEY_ASSIGN_SQL = """
+SELECT attempt_id, CAST(((attempt_id % 100) + 100) % 100 AS VARCHAR) AS auth_key,
+       coalesce(account_number, 'default-partition') AS activity_key
+FROM login_attempts
+"""
+
+WEIGHTED_STATUS_ASSIGN_SQL = """
+SELECT attempt_id, CAST(((attempt_id % 100) + 100) % 100 AS INTEGER) AS draw,
+       CASE WHEN ((attempt_id % 100) + 100) % 100 < 55 THEN 'SUCCESS'
+            WHEN ((attempt_id % 100) + 100) % 100 < 80 THEN 'FAILED'
+            WHEN ((attempt_id % 100) + 100) % 100 < 88 THEN 'TIMEOUT'
+            WHEN ((attempt_id % 100) + 100) % 100 < 95 THEN 'LOCKED'
+            ELSE 'UNKNOWN' END AS category
+FROM login_attempts
+"""
+
+ERROR_CODE_LOOKUP_SQL = """
+SELECT a.attempt_id, a.error_msg_id, c.description
+FROM login_attempts a
+LEFT JOIN error_codes c ON a.error_msg_id = c.code AND a.error_msg_id <> 0
+"""

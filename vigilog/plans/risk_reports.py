@@ -187,3 +187,11 @@ def stream_intake_summary(spark: SparkSession, folder: str) -> DataFrame:
     visible = T.has_visible_char(F.col("value"))
     parsed = base.withColumn(R.PARSED, F.when(visible, J.parse_lenient(F.col("value"))))
     return S.intake_summary(parsed)
+
+
+# Reference SQL (DuckDB): non-blank values, with the white-space class of vigilog.functions.text.
+DROP_BLANK_RECORDS_SQL = """
+SELECT seq_no, shard_id, value FROM auth_stream
+WHERE value IS NOT NULL AND regexp_matches(value,
+  '[^ \\t\\n\\x0b\\x0c\\r\\x1c-\\x1f\\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}]')
+"""

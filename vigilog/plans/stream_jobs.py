@@ -259,3 +259,10 @@ def topic_value_read(spark: SparkSession, folder: str, topic: str = "olb.activit
     runner.run_until_done(runner.start_file_sink(rows, out + "/data", out + "/_checkpoints/data",
                                                  trigger=runner.AVAILABLE_NOW))
     return spark.read.schema("topic STRING, partition INT, offset BIGINT, value STRING").parquet(out + "/data")
+
+
+# Reference SQL (DuckDB): reading the landed stream from the earliest record gives the table itself, and
+# removing replays leaves one row per (shard_id, seq_no), replays being identical rows.
+RAW_STREAM_READ_SQL = "SELECT seq_no, shard_id, partition_key, arrival_ts, value FROM auth_stream"
+START_POSITION_READ_SQL = "SELECT seq_no, shard_id, arrival_ts FROM auth_stream"
+REPLAY_DEDUP_SQL = "SELECT DISTINCT seq_no, shard_id, partition_key, arrival_ts, value FROM auth_stream"
