@@ -64,15 +64,31 @@ def start_position_read(spark: SparkSession, folder: str, start=SRC.EARLIEST, ou
     return spark.read.schema("seq_no BIGINT, shard_id STRING, arrival_ts TIMESTAMP").parquet(out + "/data")
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB (on local disk, checkpointed), unless a provider is already chosen.
+
+    The seen-key state of replay removal grows with the number of distinct records; RocksDB keeps it off
+    the JVM heap.
+    """
+    key = "spark.sql.streaming.stateStore.providerClass"
+    current = spark.conf.get(key, None)
+    if current is None or current.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(key, ROCKSDB_PROVIDER)
+
+
 def replay_dedup(spark: SparkSession, folder: str, out: str | None = None, watermark: str | None = None) -> DataFrame:
     """Stream auth records keeping one row per (shard_id, seq_no), however far apart the copies arrive.
 
     Exact replays share every column, so the first copy is kept. Without ``watermark`` the seen keys are kept
-    in the state store for the life of the query (use the RocksDB provider for large key sets); with a
+    in the state store (RocksDB, see :func:`use_rocksdb_state`) for the life of the query; with a
     watermark on ``arrival_ts`` (copies carry the same arrival time) state older than the watermark is
     dropped, and replays later than that are no longer recognised.
     """
     out = _out(spark, "replay-dedup", out)
+    use_rocksdb_state(spark)
     stream = _stream(spark, folder, "auth_stream").select(*SRC.STREAM_COLUMNS)
     if watermark:
         deduped = stream.withWatermark("arrival_ts", watermark).dropDuplicates(["shard_id", "seq_no", "arrival_ts"])
