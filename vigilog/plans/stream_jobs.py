@@ -219,7 +219,6 @@ def activity_enrichment_job(spark: SparkSession, folder: str, now: Column | None
     return spark.read.schema(ACTIVITY_SCHEMA).parquet(out + "/records").drop("audit", "alert")
 
 
-ARCHIVE_MAX_AGE = "15 minutes"
 
 
 def topic_archive_job(spark: SparkSession, folder: str, topic: str = "olb.activity.logs", now: Column | None = None,
