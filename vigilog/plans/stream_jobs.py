@@ -129,9 +129,11 @@ def start_line_files(spark: SparkSession, records: str, schema: str, lines: str,
                      max_bytes: int = K.MAX_FILE_BYTES) -> StreamingQuery:
     """Stream the committed rows of a records folder into UTF-8 line files (one ``column`` value per line).
 
-    Reading a file sink's folder as a stream sees only committed files, so the two outputs agree and both
-    restart exactly once from their checkpoints.
+    Reading a file sink's folder as a stream sees only committed files (through the sink's log), so the two
+    outputs agree and both restart exactly once from their checkpoints. Start it once the records job has
+    committed its first micro-batch (``runner.await_sink_log``): before that the folder has no log to follow.
     """
+    runner.ensure_folder(spark, records)
     source = spark.readStream.schema(schema).parquet(records)
     return runner.start_file_sink(source.select(column, *partition_by), lines, checkpoint, fmt="text",
                                   partition_by=partition_by, trigger=trigger,
@@ -188,37 +190,50 @@ def activity_stream_rows(stream: DataFrame, now: Column | None = None) -> DataFr
     return K.with_hourly_bucket(enriched.select(*ACTIVITY_COLUMNS), now)
 
 
-def activity_enrichment_job(spark: SparkSession, folder: str, now: Column | None = None, out: str | None = None,
-                            start=SRC.EARLIEST) -> DataFrame:
-    """Stream activity records, drop invalid JSON, flag, log and alert, write JSON lines per hour bucket.
-
-    The typed records (flags, JSON line, audit and alert lines) go to ``out/records/bucket=``; the JSON lines
-    (``out/lines/bucket=``), the audit and warning log lines (``out/logs/bucket=``) and the alert side output
-    (``out/alerts/bucket=``) are derived from the committed records, so each value is parsed once.
-    """
-    out = _out(spark, "activity-job", out)
-    stream = _stream(spark, folder, "activity_stream", start=start, checkpoint=out + "/_checkpoints/records")
+def start_activity_job(spark: SparkSession, stream: DataFrame, out: str, now: Column | None = None,
+                       trigger: dict | None = None, max_bytes: int = K.MAX_FILE_BYTES) -> StreamingQuery:
+    """Start the activity enrichment job: typed records (flags, JSON line, audit and alert lines) under
+    ``out/records/bucket=``. The line, log and alert folders come from :func:`start_activity_outputs`."""
     rows = activity_stream_rows(stream, now)
-    per_file = K.records_per_file()
-    runner.run_until_done(runner.start_file_sink(rows, out + "/records", out + "/_checkpoints/records",
-                                                 partition_by=["bucket"], trigger=runner.AVAILABLE_NOW,
-                                                 max_records_per_file=per_file))
+    return runner.start_file_sink(rows, out + "/records", out + "/_checkpoints/records", partition_by=["bucket"],
+                                  trigger=trigger, max_records_per_file=K.records_per_file(max_bytes))
+
+
+def start_activity_outputs(spark: SparkSession, out: str, trigger: dict | None = None,
+                           max_bytes: int = K.MAX_FILE_BYTES) -> list[StreamingQuery]:
+    """Stream the committed activity records into JSON lines (``out/lines``), audit and warning log lines
+    (``out/logs``) and the alert side output (``out/alerts``), all under ``bucket=`` folders. Start them once
+    the records job has committed its first micro-batch (see :func:`start_line_files`)."""
+    runner.ensure_folder(spark, out + "/records")
+    per_file = K.records_per_file(max_bytes)
     records = spark.readStream.schema(ACTIVITY_SCHEMA).parquet(out + "/records")
     logs = records.select(F.explode(F.array_compact(F.array(
         F.col("audit"),
         F.when(F.col("is_suspicious"), F.concat(F.lit(A.WARNING_PREFIX), F.col("audit")))))).alias("log"), "bucket")
     alerts = records.where(F.col("alert").isNotNull()).select("alert", "bucket")
-    runner.run_until_done(
+    return [
         start_line_files(spark, out + "/records", ACTIVITY_SCHEMA, out + "/lines", out + "/_checkpoints/lines",
-                         ["bucket"], trigger=runner.AVAILABLE_NOW),
+                         ["bucket"], trigger=trigger, max_bytes=max_bytes),
         runner.start_file_sink(logs, out + "/logs", out + "/_checkpoints/logs", fmt="text",
-                               partition_by=["bucket"], trigger=runner.AVAILABLE_NOW, max_records_per_file=per_file),
+                               partition_by=["bucket"], trigger=trigger, max_records_per_file=per_file),
         runner.start_file_sink(alerts, out + "/alerts", out + "/_checkpoints/alerts", fmt="text",
-                               partition_by=["bucket"], trigger=runner.AVAILABLE_NOW, max_records_per_file=per_file),
-    )
-    return spark.read.schema(ACTIVITY_SCHEMA).parquet(out + "/records").drop("audit", "alert")
+                               partition_by=["bucket"], trigger=trigger, max_records_per_file=per_file),
+    ]
 
 
+def activity_enrichment_job(spark: SparkSession, folder: str, now: Column | None = None, out: str | None = None,
+                            start=SRC.EARLIEST) -> DataFrame:
+    """Stream activity records, drop invalid JSON, flag, log and alert, write JSON lines per hour bucket.
+
+    The typed records (flags, JSON line, audit and alert lines) go to ``out/records/bucket=``; the JSON lines
+    (``out/lines/bucket=``), the audit and warning log lines (``out/logs/bucket=``) and the alert side output
+    (``out/alerts/bucket=``) are derived from the committed records, so each value is parsed once.
+    """
+    out = _out(spark, "activity-job", out)
+    stream = _stream(spark, folder, "activity_stream", start=start, checkpoint=out + "/_checkpoints/records")
+    runner.run_until_done(start_activity_job(spark, stream, out, now, runner.AVAILABLE_NOW))
+    runner.run_until_done(*start_activity_outputs(spark, out, runner.AVAILABLE_NOW))
+    return spark.read.schema(ACTIVITY_SCHEMA).parquet(out + "/records").drop("audit", "alert")
 
 
 def topic_archive_job(spark: SparkSession, folder: str, topic: str = "olb.activity.logs", now: Column | None = None,

@@ -52,6 +52,29 @@ def start_console_sink(stream: DataFrame, checkpoint: str, column: str = "consol
     return writer.start()
 
 
+def ensure_folder(spark, path: str) -> None:
+    """Create ``path`` (on any Hadoop file system) so a stream can start reading a sink folder before its
+    first commit."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(hadoop_path)
+
+
+def await_sink_log(spark, folder: str, timeout_s: float = 600.0, poll_s: float = 2.0) -> bool:
+    """Wait until the file sink writing ``folder`` has committed a first micro-batch (its log exists)."""
+    import time
+
+    jvm = spark.sparkContext._jvm
+    log = jvm.org.apache.hadoop.fs.Path(folder.rstrip("/") + "/_spark_metadata")
+    fs = log.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    deadline = time.monotonic() + timeout_s
+    while time.monotonic() < deadline:
+        if fs.exists(log):
+            return True
+        time.sleep(poll_s)
+    return False
+
+
 def run_until_done(*queries: StreamingQuery) -> None:
     """Wait for ``availableNow`` queries to finish; re-raise the first failure."""
     for q in queries:
