@@ -7,7 +7,6 @@ import os
 import duckdb
 import pytest
 
-from conftest import data_root
 from vigilog.operators import summaries
 from vigilog.plans import producer_jobs, risk_reports, stream_jobs, topic_reports
 
@@ -38,7 +37,7 @@ def _norm(rows):
 @pytest.mark.parametrize("sf", ["sf0.001", "odd"])
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
 def test_query_matches_sql(spark, sf, query, sql):
-    folder = os.path.join(data_root(), sf)
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], sf)
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
