@@ -151,17 +151,19 @@ def score(df: DataFrame, rules: list[Rule] | None = None) -> DataFrame:
     fired reasons in rule order, joined by ``"; "`` (empty when none fired).
     """
     rules = default_rules() if rules is None else rules
-    fired = [F.coalesce(rule.condition(), F.lit(False)) for rule in rules]
+    # Each rule's condition is computed once, in a projection of its own, then folded.
+    names = [f"_rule{i}" for i in range(len(rules))]
+    with_hits = df.withColumns({n: F.coalesce(rule.condition(), F.lit(False)) for n, rule in zip(names, rules)})
     total = F.lit(0)
-    for rule, hit in zip(rules, fired):
-        total = total + F.when(hit, rule.points()).otherwise(F.lit(0))
-    reasons = F.concat_ws("; ", *[F.when(hit, rule.reason()) for rule, hit in zip(rules, fired)])
-    out = df.withColumns({
+    for rule, n in zip(rules, names):
+        total = total + F.when(F.col(n), rule.points()).otherwise(F.lit(0))
+    reasons = F.concat_ws("; ", *[F.when(F.col(n), rule.reason()) for rule, n in zip(rules, names)])
+    out = with_hits.withColumns({
         "isFailedAuth": F.coalesce(
             is_failed_auth(F.col("auth_status"), F.col("failed_attempts"), F.col("error_msg_id")), F.lit(False)),
         "riskScore": total.cast("int"),
         "suspiciousReasons": reasons,
-    })
+    }).drop(*names)
     return out.withColumns({
         "isSuspicious": F.col("riskScore") > 0,
         "riskLevel": risk_level(F.col("riskScore")),
