@@ -1,0 +1 @@
+"""Writers: line files, time-partitioned folders, console text and keyed publishing."""

@@ -1,0 +1 @@
+"""Running restartable streaming queries, and event-time watermark analysis."""
