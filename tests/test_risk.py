@@ -74,7 +74,8 @@ ODD = [
     '{"amount": 1e8}', '{"country": ""}', '{"country": "IR,CU"}', '{"country": " IR"}', '{"country": 1}',
     '{"ip_address": " 10.0.0.1", "event_type": "TXN"}', '{"ip_address": "172.2.9.9", "event_type": "xTXNx"}',
     '{"a": 1, "a": 2, "auth_status": "ok", "auth_status": "LOCKED"}', '{"auth_status": "LOCKED"} trailing',
-    '{"event_type": 2.5, "country": false}',
+    '{"event_type": 2.5, "country": false}', '{"amount": "NaN"}', '{"amount": "Infinity"}', '{"amount": " 2e4 "}',
+    '{"failed_attempts": "+"}', '{"failed_attempts": "-"}', '{"ErrorMsgId": 12345678901234567890}',
 ]
 
 
@@ -84,7 +85,8 @@ def test_odd_values_match_model(spark):
         want = model.risk_record(model.java_parse(value))
         row = got[i]
         for col in FIELDS + SCORES:
-            assert row[col] == want[col], (value, col, row[col], want[col])
+            same_nan = isinstance(want[col], float) and want[col] != want[col] and row[col] != row[col]
+            assert same_nan or row[col] == want[col], (value, col, row[col], want[col])
 
 
 @pytest.mark.parametrize("table_dir", ["odd_dir", "small_dir"])

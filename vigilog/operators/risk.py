@@ -106,7 +106,8 @@ def default_rules(
 
     return [
         Rule("HIGH_TRANSACTION_AMOUNT",
-             lambda: c("amount").isNotNull() & (c("amount") >= high_amount),
+             # Spark orders NaN above every number; a NaN amount is not high, as in Java.
+             lambda: c("amount").isNotNull() & ~F.isnan(c("amount")) & (c("amount") >= high_amount),
              lambda: F.lit(30),
              lambda: tagged("HIGH_TRANSACTION_AMOUNT", c("amount"))),
         Rule("RESTRICTED_COUNTRY",
