@@ -19,6 +19,8 @@ def small_catalog(spark, tmp_path_factory):
     spark.sql("INSERT INTO cat_a.alpha VALUES (1), (2), (3)")
     spark.sql("CREATE VIEW IF NOT EXISTS cat_a.beta AS SELECT 1 AS id")
     spark.sql(f"CREATE TABLE IF NOT EXISTS cat_b.alerts (id INT) USING parquet LOCATION '{base}/alerts'")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS cat_b.hidden (id INT) USING parquet LOCATION '{base}/hidden' "
+              f"TBLPROPERTIES ('{catalog.LOCATION_PROPERTY}'='')")
     spark.sql("INSERT INTO cat_b.alerts VALUES (7)")
     spark.range(3).createOrReplaceTempView("temp_not_listed")
     return ["cat_a", "cat_b", "cat_empty"]
@@ -28,9 +30,9 @@ def test_inventory(spark, small_catalog):
     rows = [tuple(r) for r in catalog.catalog_inventory(spark, small_catalog).orderBy("database_name", "ordinal").collect()]
     assert [(r[0], r[1], r[2], r[3]) for r in rows] == [
         ("cat_a", 1, "alpha", "EXTERNAL_TABLE"), ("cat_a", 2, "beta", "VIEW"), ("cat_a", 3, "zeta", "ICEBERG"),
-        ("cat_b", 1, "alerts", "EXTERNAL_TABLE")]
+        ("cat_b", 1, "alerts", "EXTERNAL_TABLE"), ("cat_b", 2, "hidden", "EXTERNAL_TABLE")]
     by_name = {r[2]: r for r in rows}
-    assert by_name["alerts"][5] == 1
+    assert by_name["alerts"][5] == 1 and by_name["hidden"][4] == "N/A"
     assert by_name["alpha"][5] == 3 and by_name["beta"][5] == 1 and by_name["zeta"][5] == 0
     assert by_name["beta"][4] == "N/A" and by_name["zeta"][4] == "s3://b/zeta/"
     assert by_name["alpha"][4].endswith("/alpha")

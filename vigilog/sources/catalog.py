@@ -6,7 +6,7 @@ driver-side by nature; reading the tables is not: per-table row counts are compu
 
 Catalogs that mirror an external metastore often keep the external type and location as table properties;
 the ``catalog.table_type`` and ``catalog.location`` properties, when present, take precedence over Spark's
-own values.
+own values (an empty ``catalog.location`` means the location is unknown).
 """
 
 from __future__ import annotations
@@ -84,7 +84,12 @@ def list_entries(spark: SparkSession, databases: list[str] | None = None) -> tup
         for t in tables:
             props = _properties(spark, db, t.name)
             kind = props.get(TYPE_PROPERTY) or SPARK_TYPES.get(t.tableType, t.tableType)
-            location = props.get(LOCATION_PROPERTY) or (None if t.tableType == "VIEW" else _spark_location(spark, db, t.name))
+            if LOCATION_PROPERTY in props:
+                location = props[LOCATION_PROPERTY] or None
+            elif t.tableType == "VIEW":
+                location = None
+            else:
+                location = _spark_location(spark, db, t.name)
             entries.append(TableEntry(db.lower(), t.name.lower(), kind, location or UNKNOWN_LOCATION))
     return entries, failed
 
