@@ -30,9 +30,9 @@ def shared_dir(spark: SparkSession) -> str:
     When the setting is absent (a local session, as in tests) a fresh folder is created and registered as the
     session's checkpoint folder. On a cluster the setting must name storage every executor can reach.
     """
-    base = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
-        base = spark.sparkContext.getCheckpointDir()
+        base = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
         master = spark.sparkContext.master or ""
         if not master.startswith("local"):

@@ -23,10 +23,12 @@ def read_spread(spark: SparkSession, folder: str, name: str, columns: list[str])
     over the default parallelism first (a shuffle of a small input, never of a large one).
     """
     df = read_table(spark, folder, name).select(*columns)
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        df = df.repartition(cores)
-    return df
+    try:
+        cores = spark.sparkContext.defaultParallelism
+        scan_tasks = df.rdd.getNumPartitions()
+    except Exception:  # sessions without an RDD view of the plan (remote clients) read as is
+        return df
+    return df.repartition(cores) if scan_tasks < cores else df
 
 
 def table_schema(spark: SparkSession, folder: str, name: str):
