@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 import model
@@ -88,3 +89,43 @@ def test_select_all_and_relay(spark, tiny_dir):
 
 def test_python_model_is_sane():
     assert model.python_valid('{"a": NaN}') and not model.python_valid('{"a": 1} x')
+
+
+def _model_feed_row(value):
+    """The stream-table row of one feed line by the documented rules, or None when set aside."""
+    import re
+
+    if value is None or model.java_blank(value) or model.classify(value) != "object":
+        return None
+    obj = model.java_parse(value)
+    t = obj.get("event_time")
+    when = None
+    if "event_time" in obj and t is not None:
+        if not isinstance(t, str) or not re.fullmatch(r"\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,9})?", t):
+            return None
+        base, _, frac = t.partition(".")
+        try:
+            when = dt.datetime.strptime(base, "%Y-%m-%d %H:%M:%S")
+        except ValueError:
+            return None
+        when = when.replace(microsecond=int((frac + "000")[:3]) * 1000)
+    m = obj.get("message")
+    if m is None:
+        text = None
+    elif isinstance(m, (dict, list)):
+        text = json.dumps(m, separators=(",", ":"), sort_keys=True, ensure_ascii=False)
+    else:
+        text = model.as_text(obj, "message", "")
+    return text, when
+
+
+@pytest.mark.parametrize("table_dir", ["odd_dir", "small_dir"])
+def test_stream_table_matches_model(spark, request, table_dir):
+    folder = request.getfixturevalue(table_dir)
+    want = {}
+    for r in spark.read.parquet(f"{folder}/feed_messages.parquet").collect():
+        row = _model_feed_row(r.value)
+        if row is not None:
+            want[r.seq_no] = row
+    got = {r.seq_no: (r.message, r.event_time) for r in feed_jobs.json_stream_table(spark, folder).collect()}
+    assert got == want
