@@ -26,12 +26,19 @@ def topic_message_preview(spark: SparkSession, folder: str, topic: str = "olb.ac
 def resent_payloads(spark: SparkSession, folder: str) -> DataFrame:
     """Auth payload texts sent under two or more distinct (shard_id, seq_no) pairs.
 
-    Exact replays of one pair are first reduced to one row per (value, shard_id, seq_no), partially in
-    every task, so a much-replayed record costs no more than one row per task in the shuffle.
+    Payloads are long, so they are not shuffled wholesale: a first aggregation over (hash, length) of the
+    text finds the candidate payloads that occur under two or more pairs, shuffling only numbers; only rows
+    of candidates are then grouped by their exact text (hash collisions merely add candidates, which the
+    exact grouping settles). Exact replays of one pair are reduced to one row per (text, pair) in every task
+    before each shuffle, so a much-replayed record costs no more than one row per task.
     """
     session.configure(spark)
     rows = R.drop_blank(read_table(spark, folder, "auth_stream").select("seq_no", "shard_id", "arrival_ts", "value"))
-    pairs = rows.groupBy("value", "shard_id", "seq_no").agg(
+    keyed = rows.withColumns({"_h": F.xxhash64("value"), "_n": F.length("value")})
+    pairs_by_hash = keyed.groupBy("_h", "_n", "shard_id", "seq_no").agg(F.count(F.lit(1)).alias("_c"))
+    candidates = pairs_by_hash.groupBy("_h", "_n").agg(F.count(F.lit(1)).alias("_pairs")).where("_pairs >= 2")
+    resent = keyed.join(candidates.select("_h", "_n"), ["_h", "_n"], "left_semi")
+    pairs = resent.groupBy("value", "shard_id", "seq_no").agg(
         F.min("arrival_ts").alias("first_arrival"), F.max("arrival_ts").alias("last_arrival"))
     per_value = pairs.groupBy("value").agg(
         F.count(F.lit(1)).alias("copies"),
