@@ -129,3 +129,8 @@ def test_stream_table_matches_model(spark, request, table_dir):
             want[r.seq_no] = row
     got = {r.seq_no: (r.message, r.event_time) for r in feed_jobs.json_stream_table(spark, folder).collect()}
     assert got == want
+
+
+def test_stream_table_is_a_named_view(spark, tiny_dir):
+    table = feed_jobs.json_stream_table(spark, tiny_dir)
+    assert spark.table(feed.TABLE_NAME).count() == table.count()
