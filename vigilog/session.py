@@ -64,6 +64,10 @@ def ship_package(spark: SparkSession) -> None:
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
     target = run_dir(spark, "package")
+    if "://" in target and not target.startswith("file:"):
+        # addPyFile reads the archive on the driver and serves it to the executors itself.
+        target = tempfile.mkdtemp(prefix="vigilog-package-")
+    target = target.removeprefix("file://").removeprefix("file:")
     os.makedirs(target, exist_ok=True)
     archive = os.path.join(target, "vigilog.zip")
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
