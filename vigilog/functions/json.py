@@ -304,9 +304,9 @@ def read_fields(df, parsed: Column, readers: dict):
         s_, d_, n_ = Field.casts(F.col(slot[key]), F.col(slot[key] + "k"))
         casts.update({slot[key] + "s": s_, slot[key] + "d": d_, slot[key] + "n": n_})
     with_casts = with_kinds.withColumns(casts)
-    casts.update({slot[key] + "k": None for key in keys})
     views = {key: Field(*[F.col(slot[key] + x) for x in ("", "k", "s", "d", "n")]) for key in keys}
     out = with_casts.withColumns({
         name: reader(views[key], views[key].k) for name, (key, reader) in readers.items()
     })
-    return out.drop(*slot.values(), *casts)
+    helpers = [slot[key] + x for key in keys for x in ("", "k", "s", "d", "n")]
+    return out.drop(*helpers)
