@@ -100,3 +100,21 @@ def _grow(passages, chunk):
     touches = (F.size(passages) > 0) & (last["start"] + last["length"] == chunk["start"]) & (last["repeated"] == chunk["repeated"])
     return F.when(touches, F.concat(F.slice(passages, 1, F.size(passages) - 1), F.array(longer))).otherwise(
         F.concat(passages, F.array(chunk)))
+
+
+def without_repeats(docs: DataFrame, min_passage: int = MIN_PASSAGE) -> DataFrame:
+    """``docs`` with every repeated passage cut out of ``text`` except in one document that keeps it.
+
+    Other columns stay as they are. Documents of which only white space is left go; texts that repeat nothing, null
+    ones included, stay unchanged. Rows alike in doc_id and text count as one document.
+    """
+    keyed = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    found = repeated_passages(keyed.select(F.col("_row").alias("doc_id"), "text"), min_passage).where("repeated")
+    cuts = found.groupBy(F.col("doc_id").alias("_row")).agg(F.array_sort(F.collect_list(F.struct("start", "length"))).alias("_cuts"))
+    # The bytes between two cuts, before the first and after the last one.
+    left = F.expr("""decode(aggregate(transform(sequence(0, size(_cuts)), i ->
+        substring(CAST(text AS BINARY), IF(i = 0, 0, _cuts[i - 1].start + _cuts[i - 1].length) + 1,
+                  IF(i = size(_cuts), octet_length(text), _cuts[i].start) - IF(i = 0, 0, _cuts[i - 1].start + _cuts[i - 1].length))),
+        CAST('' AS BINARY), (whole, part) -> concat(whole, part)), 'UTF-8')""")
+    joined = keyed.join(cuts, "_row", "left").withColumn("text", F.when(F.col("_cuts").isNull(), F.col("text")).otherwise(left))
+    return joined.where(F.col("_cuts").isNull() | F.col("text").rlike(r"\S")).select(*docs.columns)

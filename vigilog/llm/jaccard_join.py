@@ -187,3 +187,14 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     labels = copies.join(named, "digest", "left").select("digest", F.coalesce("component_id", "least").alias("component_id"))
     return found.join(labels, "digest", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+
+
+def one_of_each(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+    """The rows of ``docs`` with one document left of each group that links connect; all columns stay.
+
+    Documents without words link with nothing and stay. Of rows alike in doc_id and text one stays.
+    """
+    keyed = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    groups = similar_documents(keyed.select(F.col("_row").alias("doc_id"), "text"), size, percent)
+    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_row"))
+    return keyed.join(kept, "_row", "left_semi").dropDuplicates(["_row"]).select(*docs.columns)

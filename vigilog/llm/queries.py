@@ -7,7 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigilog.llm import best_fit, sequence_files, source_mix, storage
+from vigilog.llm import (
+    best_fit,
+    chunk_dedup,
+    embedding_dedup,
+    jaccard_join,
+    language_id,
+    nearest_search,
+    sequence_files,
+    source_mix,
+    storage,
+    toxicity,
+)
 from vigilog.sources.tables import read_table
 
 # Words are runs of characters other than a space and the ASCII controls from tab to carriage return.
@@ -22,6 +33,49 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def id_remainder(parts: int):
+    """The remainder of a CRC of doc_id's text: a stable way to hold rows out of training."""
+    return F.crc32(F.col("doc_id").cast("string")) % parts
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share 85 % of their four-word shingles."""
+    return jaccard_join.similar_documents(read_table(spark, folder, "documents"), size=4, percent=85)
+
+
+def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of embeddings with equal labels and a cosine of 0.93 or more."""
+    return embedding_dedup.near_duplicates(read_table(spark, folder, "embeddings"), cosine=0.93)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """A toxicity score for every document; a quarter of the labels is held out of training."""
+    docs = read_table(spark, folder, "documents")
+    labels = read_table(spark, folder, "labels").where(id_remainder(4) != 2)
+    network = toxicity.train_network(docs, labels.select("doc_id", F.col("toxic").alias("label")))
+    return toxicity.score_texts(docs, network).select(
+        "doc_id", F.coalesce(id_remainder(4) == 2, F.lit(False)).alias("held_out"), "score",
+        (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"))
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document; a third of the known ones is held out of training."""
+    docs = read_table(spark, folder, "documents")
+    network = language_id.train_network(docs, docs.where(id_remainder(3) != 1).select("doc_id", F.col("lang").alias("label")))
+    return language_id.identify(docs, network).select(
+        "doc_id", F.coalesce(id_remainder(3) == 1, F.lit(False)).alias("held_out"), "lang_pred", "score")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages that more than one place in the documents holds."""
+    return chunk_dedup.repeated_passages(read_table(spark, folder, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest other embeddings of every hundredth one."""
+    return nearest_search.nearest(read_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0, k=10)
+
+
 def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's pieces with their place in sequences of 2048 tokens."""
     return best_fit.pack_documents(read_table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"))

@@ -101,6 +101,19 @@ def mix_sources(docs: DataFrame, targets: dict, repeats: int = 2, seed: int = 0)
     return placed.select(*[placed[c] for c in docs.columns], taken.alias("taken"))
 
 
+def repeat_taken(docs: DataFrame, mixed: DataFrame) -> DataFrame:
+    """The rows of ``docs`` as often as ``mixed`` takes them; ``mixed`` has ``doc_id`` (a key of the rows made by
+    :func:`row_key`), ``size`` and ``taken``. Documents without words go."""
+    times = mixed.where("taken > 0").groupBy(F.col("doc_id").alias("_row")).agg(F.max(F.expr("taken DIV size")).cast("int").alias("_times"))
+    taken = docs.withColumn("_row", row_key()).join(times, "_row")
+    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times")))).select(*docs.columns)
+
+
+def row_key():
+    """A number for a document that tells apart rows that share a doc_id."""
+    return F.xxhash64("doc_id", "text")
+
+
 def capped_targets(sizes: dict, weights: dict, total: float, cap: float) -> dict:
     """Share ``total`` by weight, no source above ``cap`` times its size; the excess is shared again."""
     targets: dict = {}
