@@ -177,7 +177,8 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     classes = found.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"),
                                           F.first("keys").alias("keys")).where("n_shingles > 0")
     meeting = blocks(classes)
-    texts = docs.select(F.col("doc_id").cast("bigint"), "text").join(meeting, "doc_id")
+    # The members grow with the corpus, so they are never broadcast.
+    texts = docs.select(F.col("doc_id").cast("bigint"), "text").join(meeting.hint("merge"), "doc_id")
     links = texts.groupBy("block", "part", "other").applyInArrow(link, "a BIGINT, b BIGINT")
     roots = components(links)
     rooted = classes.select("digest", "doc_id").join(roots, F.col("digest") == F.col("node"))
