@@ -116,5 +116,5 @@ def without_repeats(docs: DataFrame, min_passage: int = MIN_PASSAGE) -> DataFram
         substring(CAST(text AS BINARY), IF(i = 0, 0, _cuts[i - 1].start + _cuts[i - 1].length) + 1,
                   IF(i = size(_cuts), octet_length(text), _cuts[i].start) - IF(i = 0, 0, _cuts[i - 1].start + _cuts[i - 1].length))),
         CAST('' AS BINARY), (whole, part) -> concat(whole, part)), 'UTF-8')""")
-    joined = keyed.join(cuts, "_row", "left").withColumn("text", F.when(F.col("_cuts").isNull(), F.col("text")).otherwise(left))
+    joined = keyed.join(cuts.hint("merge"), "_row", "left").withColumn("text", F.when(F.col("_cuts").isNull(), F.col("text")).otherwise(left))
     return joined.where(F.col("_cuts").isNull() | F.col("text").rlike(r"\S")).select(*docs.columns)

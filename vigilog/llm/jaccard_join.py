@@ -198,4 +198,4 @@ def one_of_each(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     keyed = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
     groups = similar_documents(keyed.select(F.col("_row").alias("doc_id"), "text"), size, percent)
     kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_row"))
-    return keyed.join(kept, "_row", "left_semi").dropDuplicates(["_row"]).select(*docs.columns)
+    return keyed.join(kept.hint("merge"), "_row", "left_semi").dropDuplicates(["_row"]).select(*docs.columns)
