@@ -15,7 +15,9 @@ import numpy as np
 import pyarrow as pa
 
 # Distinct pieces remembered between batches of a task; beyond it the memory starts afresh (speed only).
-REMEMBERED_PIECES = 600_000
+REMEMBERED_PIECES = 450_000
+# Pieces encoded by one call; what the tokenizer returns for each takes far more memory than its ids.
+PIECES_AT_ONCE = 4096
 # Text bytes handled at a time, which bounds the working arrays.
 SLICE_BYTES = 4 << 20
 
@@ -105,7 +107,9 @@ class CorpusEncoder:
         self.ends = np.zeros(1 << 16, np.int64)  # ends[i + 1] is the end of piece i
 
     def _learn(self, pieces: list[str]) -> None:
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+        encode = self.tokenizer.encode_batch_fast
+        found = [e.ids for i in range(0, len(pieces), PIECES_AT_ONCE)
+                 for e in encode(pieces[i:i + PIECES_AT_ONCE], add_special_tokens=False)]
         first = len(self.known)
         ends = self.ends[first] + np.cumsum(np.fromiter(map(len, found), np.int64, len(found)))
         while len(self.ends) < first + len(pieces) + 1:
