@@ -14,12 +14,15 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 
+from vigilog.llm.text_hash import RangeHashes
+
 # Distinct pieces remembered between batches of a task; beyond it the memory starts afresh (speed only).
-REMEMBERED_PIECES = 450_000
+REMEMBERED_PIECES = 3_000_000
+TABLE_BITS = 21
 # Pieces encoded by one call; what the tokenizer returns for each takes far more memory than its ids.
 PIECES_AT_ONCE = 4096
 # Text bytes handled at a time, which bounds the working arrays.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 
 def text_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -93,7 +96,10 @@ def spread(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 
 class CorpusEncoder:
-    """Encodes batches of texts with the tokenizer file at ``path`` (no special tokens are added)."""
+    """Encodes batches of texts with the tokenizer file at ``path`` (no special tokens are added).
+
+    Known pieces are found by their 64-bit hash in a table of fixed size, where a new piece may replace an old one.
+    """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
@@ -102,39 +108,47 @@ class CorpusEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.known: dict[str, int] = {}
+        self.hashes = np.zeros(1 << TABLE_BITS, np.uint64)
+        self.places = np.zeros(1 << TABLE_BITS, np.int32)
         self.ids = np.zeros(1 << 20, np.uint32)
-        self.ends = np.zeros(1 << 16, np.int64)  # ends[i + 1] is the end of piece i
+        self.ends = np.zeros(1 << 18, np.int64)  # ends[i + 1] is the end of piece i
+        self.pieces = 0
 
     def _learn(self, pieces: list[str]) -> None:
-        encode = self.tokenizer.encode_batch_fast
-        found = [e.ids for i in range(0, len(pieces), PIECES_AT_ONCE)
-                 for e in encode(pieces[i:i + PIECES_AT_ONCE], add_special_tokens=False)]
-        first = len(self.known)
-        ends = self.ends[first] + np.cumsum(np.fromiter(map(len, found), np.int64, len(found)))
-        while len(self.ends) < first + len(pieces) + 1:
+        first, last = self.pieces, self.pieces + len(pieces)
+        while len(self.ends) <= last:
             self.ends = np.concatenate((self.ends, np.zeros_like(self.ends)))
-        while len(self.ids) < ends[-1]:
-            self.ids = np.concatenate((self.ids, np.zeros_like(self.ids)))
-        self.ids[self.ends[first]:ends[-1]] = np.fromiter(chain.from_iterable(found), np.uint32)
-        self.ends[first + 1:first + 1 + len(pieces)] = ends
-        self.known.update(zip(pieces, range(first, first + len(pieces))))
+        for i in range(0, len(pieces), PIECES_AT_ONCE):
+            part = pieces[i:i + PIECES_AT_ONCE]
+            found = [e.ids for e in self.tokenizer.encode_batch_fast(part, add_special_tokens=False)]
+            at = first + i
+            ends = self.ends[at] + np.cumsum(np.fromiter(map(len, found), np.int64, len(found)))
+            while len(self.ids) < ends[-1]:
+                self.ids = np.concatenate((self.ids, np.zeros_like(self.ids)))
+            self.ids[self.ends[at]:ends[-1]] = np.fromiter(chain.from_iterable(found), np.uint32)
+            self.ends[at + 1:at + 1 + len(part)] = ends
+        self.pieces = last
 
     def encode(self, offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one after the other, and how many ids each text has."""
         starts = offsets[:-1][offsets[:-1] < offsets[1:]]
         if len(starts) == 0:
             return np.zeros(0, np.uint32), np.zeros(len(offsets) - 1, np.int64)
-        cuts = cut_places(data, starts)
-        bounds = np.append(cuts, len(data)).astype(np.int32)
-        words = pa.StringArray.from_buffers(len(cuts), pa.py_buffer(bounds), pa.py_buffer(np.ascontiguousarray(data)))
-        coded = words.dictionary_encode()
-        pieces = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        if len(self.known) + len(pieces) > REMEMBERED_PIECES:
+        if self.pieces > REMEMBERED_PIECES:
             self._forget()
-        if new := [p for p in pieces if p not in self.known]:
-            self._learn(new)
-        known = np.fromiter(map(self.known.__getitem__, pieces), np.int64, len(pieces))[coded.indices.to_numpy()]
+        cuts = cut_places(data, starts)
+        stops = np.append(cuts[1:], len(data))
+        hashes = RangeHashes(data).of(cuts, stops)
+        slots = (hashes >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
+        known = self.places[slots].astype(np.int64)
+        missing = np.flatnonzero(self.hashes[slots] != hashes)
+        if len(missing):
+            new, first, which = np.unique(hashes[missing], return_index=True, return_inverse=True)
+            spots, raw = missing[first], data.tobytes()
+            numbers = self.pieces + np.arange(len(new))
+            self._learn([raw[a:b].decode() for a, b in zip(cuts[spots].tolist(), stops[spots].tolist())])
+            known[missing] = numbers[which]
+            self.hashes[slots[spots]], self.places[slots[spots]] = new, numbers
         sizes = self.ends[known + 1] - self.ends[known]
         ids = self.ids[spread(self.ends[known], sizes)]
         totals = np.concatenate(([0], np.cumsum(sizes)))
