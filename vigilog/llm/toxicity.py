@@ -32,6 +32,10 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-x))
 
 
+# Text bytes handled at a time, which bounds the working arrays.
+SLICE_BYTES = 1 << 18
+
+
 class Words:
     """Table rows of all words of a slice of texts, and of their character n-grams."""
 
@@ -52,6 +56,16 @@ class Words:
         self.gram_row = (hashes.of(at, np.minimum(at + GRAM, np.repeat(ends, self.grams))) >> np.uint64(64 - 15)).astype(np.int32)
         self.first = np.cumsum(self.grams) - self.grams
 
+    @classmethod
+    def joined(cls, parts: list[Words]) -> Words:
+        """The words of several slices as one."""
+        whole = cls.__new__(cls)
+        whole.row, whole.grams, whole.gram_row = (np.concatenate([getattr(p, n) for p in parts]) for n in ("row", "grams", "gram_row"))
+        before = np.cumsum([0] + [len(p.row) for p in parts])
+        whole.bounds = np.concatenate([p.bounds[:-1] + n for p, n in zip(parts, before)] + [before[-1:]])
+        whole.first = np.cumsum(whole.grams) - whole.grams
+        return whole
+
     def windows(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """First word and number of words of every window, and how many windows each text has."""
         size = np.diff(self.bounds)
@@ -180,14 +194,17 @@ def fit(texts: list[str], toxic: np.ndarray, rounds: int = 7, seed: int = 9) ->
     """Train on texts with labels 0 and 1; every fifth text only sets the level of the scores."""
     raw = [(t or "").encode() for t in texts]
     offsets = np.concatenate(([0], np.cumsum([len(t) for t in raw])))
-    words = Words(np.frombuffer(b"".join(raw), np.uint8), offsets)
+    data = np.frombuffer(b"".join(raw), np.uint8)
+    parts = [Words(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a]) for a, b in encoding.slices(offsets, SLICE_BYTES)]
+    words = Words.joined(parts)
     start, sizes, count = words.windows()
     owner = np.repeat(np.arange(len(texts)), count)
     training = np.arange(len(texts)) % 5 != 4
     network, rng = RecurrentNetwork(seed), np.random.default_rng(seed)
     adam = Adam(network.values, 0.01)
     for turn in range(rounds):
-        score = network.logits(network.inputs(words), start, sizes) if turn else rng.random(len(start))
+        # Scored by slices, since the inputs of all words together would take far more memory than the texts.
+        score = np.concatenate([network.logits(network.inputs(p), *p.windows()[:2]) for p in parts]) if turn else rng.random(len(start))
         order = np.lexsort((-score, owner))
         rank = np.arange(len(order)) - np.repeat(np.cumsum(count) - count, count)
         # The windows that look most toxic, and random ones of clean texts.
@@ -197,7 +214,7 @@ def fit(texts: list[str], toxic: np.ndarray, rounds: int = 7, seed: int = 9) ->
         for i in range(0, len(chosen), 128):
             part = chosen[i:i + 128]
             adam.step(network.gradients(words, start[part], sizes[part], toxic[owner[part]].astype(np.float32)))
-    _set_level(network, text_logits(network, words), toxic, training)
+    _set_level(network, np.concatenate([text_logits(network, p) for p in parts]), toxic, training)
     return network
 
 
@@ -229,7 +246,7 @@ def score_texts(docs: DataFrame, network: RecurrentNetwork) -> DataFrame:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             offsets, data = encoding.text_buffers(batch.column("text"))
-            for a, b in encoding.slices(offsets, 1 << 20):
+            for a, b in encoding.slices(offsets, SLICE_BYTES):
                 logits = text_logits(network, Words(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a]))
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(a, b - a), pa.array(_sigmoid(logits.astype(float)))],
                                                  ["doc_id", "score"])
