@@ -8,6 +8,7 @@ of encoding the whole text at once.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 from itertools import chain
 
@@ -17,12 +18,12 @@ import pyarrow as pa
 from vigilog.llm.text_hash import RangeHashes
 
 # Distinct pieces remembered between batches of a task; beyond it the memory starts afresh (speed only).
-REMEMBERED_PIECES = 3_000_000
+REMEMBERED_PIECES = 1_000_000
 TABLE_BITS = 21
 # Pieces encoded by one call; what the tokenizer returns for each takes far more memory than its ids.
 PIECES_AT_ONCE = 4096
 # Text bytes handled at a time, which bounds the working arrays.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 
 
 def text_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -102,6 +103,8 @@ class CorpusEncoder:
     """
 
     def __init__(self, path: str):
+        # Spark runs a task on every core; threads of the tokenizer's own would only take memory.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)

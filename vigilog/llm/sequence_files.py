@@ -138,9 +138,9 @@ def read_documents(files: DataFrame) -> DataFrame:
             for location, before in zip(batch.column("location").to_pylist(), batch.column("before").to_pylist()):
                 file = SequenceFile(location)
                 table = file.documents().combine_chunks()
-                raw = memoryview(np.concatenate(list(file.stream())).astype("<u4").tobytes())
+                ids = np.concatenate(list(file.stream()))
                 start, size = table.column("start").to_numpy(), table.column("n_tokens").to_numpy()
-                sums = [zlib.crc32(raw[4 * a:4 * b]) for a, b in zip(start.tolist(), (start + size).tolist())]
+                sums = [zlib.crc32(ids[a:b].astype("<u4")) for a, b in zip(start.tolist(), (start + size).tolist())]
                 yield pa.RecordBatch.from_arrays(
                     [table.column("doc_id").combine_chunks(), pa.array(start + before), pa.array(size),
                      pa.array(sums, pa.int64())], ["doc_id", "start", "n_tokens", "ids_crc32"])
