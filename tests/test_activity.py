@@ -82,8 +82,8 @@ def test_odd_values_match_model(spark):
         assert row.alert == want["alert"], ODD[i]
         line = json.loads(row.line)
         for key, value in want["record"].items():
-            if key not in ("event_date",) and not (isinstance(value, float) and value != value):
-                assert line[key] == value, (ODD[i], key)
+            if key != "event_date":
+                assert repr(line[key]) == repr(value), (ODD[i], key)  # NaN is equal to itself this way
 
 
 @pytest.mark.parametrize("table_dir", ["odd_dir", "small_dir"])

@@ -43,3 +43,15 @@ def test_first_available_database(spark, small_catalog):
     assert [tuple(r) for r in df.collect()] == [(7, "cat_b")]
     with pytest.raises(Exception):
         catalog.read_first_available(spark, "nowhere", ["missing_db", "cat_a"])
+
+
+def test_unreadable_tables_are_passed_over(spark, small_catalog, tmp_path):
+    # A file made up for the test that is no Parquet file.
+    (tmp_path / "alerts").mkdir()
+    (tmp_path / "alerts" / "part-0.parquet").write_text("broken")
+    spark.sql("CREATE DATABASE IF NOT EXISTS cat_broken")
+    spark.sql(f"CREATE TABLE cat_broken.alerts (id INT) USING parquet LOCATION '{tmp_path}/alerts'")
+    rows = catalog.catalog_inventory(spark, ["cat_broken", "cat_b"]).collect()
+    assert {(r.database_name, r.table_name): r.row_count for r in rows} == {
+        ("cat_broken", "alerts"): None, ("cat_b", "alerts"): 1, ("cat_b", "hidden"): 0}
+    assert catalog.read_first_available(spark, "alerts", ["cat_broken", "cat_b"]).first().source_database == "cat_b"

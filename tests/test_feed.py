@@ -134,3 +134,11 @@ def test_stream_table_matches_model(spark, request, table_dir):
 def test_stream_table_is_a_named_view(spark, tiny_dir):
     table = feed_jobs.json_stream_table(spark, tiny_dir)
     assert spark.table(feed.TABLE_NAME).count() == table.count()
+
+
+def test_watermark_of_one_block_and_of_no_rows(spark):
+    times = [dt.datetime(2026, 2, 3, 10, 0, s) for s in (9, 1, 30)]
+    rows = spark.createDataFrame(list(enumerate(times)), "seq_no BIGINT, event_time TIMESTAMP")
+    marked = W.with_watermark_before(rows, blocks=1).orderBy("seq_no").collect()
+    assert [r.is_late for r in marked] == [False, True, False]
+    assert W.with_watermark_before(rows.limit(0)).count() == 0

@@ -130,9 +130,24 @@ def test_log_line_and_records(spark, small_dir):
     assert B.activity_log_records(df).first().partition_key == "default-partition"
 
 
-def test_publish_job_lands_every_record_once(spark, tiny_dir, tmp_path):
-    folder = str(tmp_path / "stream")
-    records = producer_jobs.auth_log_publish_job(spark, tiny_dir, make_sender=P.folder_sender(folder))
-    landed = P.read_landed(spark, folder)
-    assert landed.count() == records.count() == spark.read.parquet(f"{tiny_dir}/login_attempts.parquet").count()
-    assert sorted(r.data for r in landed.collect()) == sorted(r.record for r in records.collect())
+@pytest.mark.parametrize("scheme", ["", "file://"])
+def test_published_messages_are_read_back(spark, tiny_dir, tmp_path, scheme):
+    out = f"{scheme}{tmp_path}/run"
+    records = producer_jobs.auth_log_publish_job(spark, tiny_dir, out=out)
+    sent = P.read_messages(spark, out + "/messages")
+    assert sorted((r.record_no, r.partition_key, r.data) for r in sent.collect()) == sorted(map(tuple, records.collect()))
+    receipts = spark.read.parquet(out + "/receipts")
+    assert receipts.where("ok").count() == records.count() == spark.read.parquet(f"{tiny_dir}/login_attempts.parquet").count()
+    assert receipts.groupBy("batch_no").count().agg(F.max("count")).first()[0] == 25
+
+
+def test_null_keys_and_values_are_sent_as_such(spark):
+    def sender():
+        class Sender:
+            def send(self, keys, values):
+                return [f"{k}/{v}" for k, v in zip(keys, values)]
+        return Sender()
+
+    rows = spark.createDataFrame([(1, None, "v"), (2, "k", None)], "record_no BIGINT, partition_key STRING, record STRING")
+    found = {r.record_no: (r.partition_key, r.error_code) for r in P.keyed_publish(rows, sender).collect()}
+    assert found == {1: (None, "None/b'v'"), 2: ("k", "k/None")}

@@ -157,3 +157,16 @@ def test_activity_job_matches_batch_enrichment(spark, tiny_dir):
     batch = A.enrich(spark.read.parquet(f"{tiny_dir}/activity_stream.parquet"), now=now())
     want = sorted((r.seq_no, r.envelope, r.is_failed_auth, r.is_suspicious, r.event_date) for r in batch.collect())
     assert got == want
+
+
+def test_backfill_without_rows_empties_the_day(spark, tiny_dir):
+    out = session.run_dir(spark, "backfill-test")
+    assert stream_jobs.risk_backfill_job(spark, tiny_dir, now=now(), out=out).count() > 0
+    never = ("1990-01-01 00:00:00", "1990-01-02 00:00:00")
+    assert stream_jobs.risk_backfill_job(spark, tiny_dir, now=now(), window=never, out=out).count() == 0
+    assert K.read_lines(spark, out + "/lines", ["year", "month", "day"]).count() == 0
+
+
+def test_latest_keeps_its_meaning_over_restarts(spark, tmp_path):
+    for checkpoint in (str(tmp_path / "a"), f"file://{tmp_path}/b"):
+        assert SRC.resolve_latest(spark, checkpoint) == SRC.resolve_latest(spark, checkpoint)

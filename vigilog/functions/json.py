@@ -181,6 +181,11 @@ def _saturate_int32(d: Column) -> Column:
 
 
 
+def _java_double_text(t: Column) -> Column:
+    """A trimmed text as a double; NULL unless Java reads it as one (``Infinity`` and ``NaN`` in just this spelling)."""
+    return F.when(~t.rlike("(?i)^[+-]?(inf(inity)?|nan)$") | t.rlike("^[+-]?(Infinity|NaN)$"), t.try_cast("double"))
+
+
 def java_int(v: Column, k: Column | None = None) -> Column:
     """A VARIANT value as a Java tree parser's ``asInt(0)`` reads it; never NULL.
 
@@ -193,7 +198,7 @@ def java_int(v: Column, k: Column | None = None) -> Column:
     t = java_trim(f.s)
     digits = (k == "string") & t.rlike("^[+-]?[0-9]+$")
     as_int = F.when(t.startswith("+"), F.substring(t, 2, 1 << 30)).otherwise(t).try_cast("int")
-    as_double = F.when(k == "fraction", f.d).when(k == "string", t.try_cast("double"))
+    as_double = F.when(k == "fraction", f.d).when(k == "string", _java_double_text(t))
     return F.coalesce(
         F.when(k == "integer", _wrap_int32(f.n, f.s))
         .when(k == "boolean", F.when(f.s == "true", F.lit(1)).otherwise(F.lit(0)))
@@ -214,7 +219,7 @@ def java_double(v: Column, k: Column | None = None) -> Column:
         F.when(k == "absent", F.lit(None).cast("double"))
         .when(k.isin("integer", "fraction"), f.d)
         .when(k == "boolean", F.when(f.s == "true", F.lit(1.0)).otherwise(F.lit(0.0)))
-        .when(k == "string", F.coalesce(java_trim(f.s).try_cast("double"), F.lit(0.0)))
+        .when(k == "string", F.coalesce(_java_double_text(java_trim(f.s)), F.lit(0.0)))
         .otherwise(F.lit(0.0))
     )
 

@@ -172,9 +172,13 @@ def enrich(df: DataFrame, now: Column | None = None, subtask: Column | None = No
         "is_successful": F.col("is_successful"),
         "is_suspicious": F.col("is_suspicious"),
     }
+    with_date = {**added, "event_date": F.col("event_date")}
+    new = R.missing_keys(p, list(added)) == len(added)
     line = (
         F.when(F.col("_fails"), failure_envelope(F.col("value"), now))
-        .when(F.col("event_date_added"), R.merge_fields(p, {**added, "event_date": F.col("event_date")}))
+        .when(new & F.col("event_date_added"), R.append_fields(F.col("value"), with_date))
+        .when(new, R.append_fields(F.col("value"), added))
+        .when(F.col("event_date_added"), R.merge_fields(p, with_date))
         .otherwise(R.merge_fields(p, added))
     )
     ok = ~F.col("_fails")

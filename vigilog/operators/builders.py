@@ -16,8 +16,8 @@ STATUS_WEIGHTS = (("SUCCESS", 55), ("FAILED", 25), ("TIMEOUT", 8), ("LOCKED", 7)
 # Statuses a producer marks with is_failed_auth.
 PRODUCER_FAILED_STATUSES = ("FAILED", "LOCKED", "TIMEOUT")
 
-DEFAULT_LABEL = "IBF-AUTHLO"
-DEFAULT_FILTER = "Send-logs-to-Cloud-Watch-Logs-destination"
+DEFAULT_LABEL = "AUTH"
+DEFAULT_FILTER = "auth-log"
 DEFAULT_SOURCE = "vigilog-producer"
 AUTH_KEY_MODULUS = 100
 DEFAULT_PARTITION_KEY = "default-partition"
@@ -111,18 +111,14 @@ def activity_partition_key(account_number: Column) -> Column:
     return F.coalesce(account_number, F.lit(DEFAULT_PARTITION_KEY))
 
 
-def attach_descriptions(attempts: DataFrame, codes: DataFrame, broadcast_limit: int = 100_000) -> DataFrame:
+def attach_descriptions(attempts: DataFrame, codes: DataFrame) -> DataFrame:
     """Add ``description`` of each attempt's ``error_msg_id`` from a code table (``code``, ``description``).
 
-    The code table is reduced to one row per code and broadcast when it holds at most ``broadcast_limit``
-    rows (counted first); a larger table is joined by a shuffle instead. Codes 0 and NULL get no description.
+    The code table is reduced to one row per code. Codes 0 and NULL get no description.
     """
     lookup = codes.select("code", "description").dropDuplicates(["code"])
-    if lookup.count() <= broadcast_limit:
-        lookup = F.broadcast(lookup)
     usable = F.col("error_msg_id").isNotNull() & (F.col("error_msg_id") != 0)
-    joined = attempts.join(lookup, usable & (F.col("error_msg_id") == F.col("code")), "left")
-    return joined.drop("code")
+    return attempts.join(lookup, usable & (F.col("error_msg_id") == F.col("code")), "left").drop("code")
 
 
 def auth_log_record(
@@ -168,8 +164,8 @@ def auth_log_record(
 
 
 # Values for the activity record fields that the consumers never read.
-ACTIVITY_TYPES = ("ROLB-AWS-ACTIVITY", "ROLB-AUTH-ACTIVITY", "ROLB-SESSION-ACTIVITY", "ROLB-LOGOUT-ACTIVITY")
-ACTIVITY_FILTER = "Send-logs-to-Kinesis-destination"
+ACTIVITY_TYPES = ("sign_in", "page_view", "payment", "sign_out")
+ACTIVITY_FILTER = "activity-log"
 
 
 def activity_log_record(label: str = DEFAULT_LABEL) -> Column:
@@ -180,15 +176,9 @@ def activity_log_record(label: str = DEFAULT_LABEL) -> Column:
                                  (F.pmod(F.xxhash64(aid, F.lit(11)), F.lit(len(ACTIVITY_TYPES))) + 1).cast("int"))
     session_id = slot_name(aid)
     correlation = token(aid)
-    message = F.concat(
-        _java(c("display_ts")), F.lit(" "), session_id, F.lit(" `"), activity_type, F.lit("`\\t"),
-        _java(c("jvm_id")), F.lit("\tN/A\t"), _java(c("account_number")), F.lit("\t`["), F.lit(label),
-        F.lit("]` [unavailable] ["), _java(c("ip_address")), F.lit("] ["), rolb_id(aid), F.lit("] ["),
-        correlation, F.lit("]\t"), _java(c("auth_status")), F.lit(";UNKNOWN;"), _java(c("account_number")),
-        F.lit(";;;;;"), _java(c("ip_address")), F.lit(";"), _java(c("app_url")), F.lit(";`\\n`"),
-    )
-    error_code = F.concat(F.lit("ErrorMsg="), _java(c("error_msg_id")), F.lit(" "),
-                          F.substring(F.translate(_hash_hex(aid, "err"), "0123456789", "ghijklmnop"), 1, 8))
+    message = F.format_string("%s by account %s from %s on %s: %s", activity_type, _java(c("account_number")),
+                              _java(c("ip_address")), _java(c("app_url")), _java(c("auth_status")))
+    error_code = F.coalesce(F.col("error_msg_id"), F.lit(0)).cast("string")
     return F.to_json(F.struct(
         message.alias("message"),
         c("iso_ts").alias("@timestamp"),

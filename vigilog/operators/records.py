@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vigilog import session
 from vigilog.functions import json as J
 from vigilog.functions import text as T
 
@@ -37,6 +38,7 @@ def drop_blank_unicode(df: DataFrame, value: str = "value") -> DataFrame:
 
 def with_lenient_parse(df: DataFrame, value: str = "value") -> DataFrame:
     """Add ``_parsed``: the first JSON value of ``value`` (text after it ignored), NULL when malformed."""
+    session.configure(df.sparkSession)
     return df.withColumn(PARSED, J.parse_lenient(F.col(value)))
 
 
@@ -45,6 +47,7 @@ def with_strict_parse(df: DataFrame, value: str = "value") -> DataFrame:
 
     The array read is a column of its own, so the value is read once although the result uses it twice.
     """
+    session.configure(df.sparkSession)
     as_array, whole = J.strict_parts(F.col(value))
     parts = df.withColumns({"_strict_array": as_array, "_strict_whole": whole})
     return parts.withColumn(PARSED, J.strict_value(F.col("_strict_array"), F.col("_strict_whole"))).drop(
@@ -99,6 +102,20 @@ def merge_fields(parsed: Column, fields: dict[str, Column]) -> Column:
     return F.to_json(F.map_concat(kept, added))
 
 
+def append_fields(value: Column, fields: dict[str, Column]) -> Column:
+    """The text ``value`` of one JSON object with ``fields`` added before its closing brace, on one line.
+
+    What the object held stays as it was written, ``NaN`` and the spelling of numbers included. None of the new
+    keys may exist in it.
+    """
+    added = F.to_json(F.struct(*[c.alias(name) for name, c in fields.items()]), {"ignoreNullFields": "false"})
+    # White space other than blanks only occurs between the tokens of valid JSON.
+    line = F.rtrim(F.translate(value, "\r\n\t", "   "))
+    members = F.substring(line, F.lit(1), F.length(line) - 1)
+    comma = F.when(members.rlike("^ *\\{ *$"), F.lit("")).otherwise(F.lit(","))
+    return F.concat(members, comma, F.substring(added, 2, 1 << 30))
+
+
 def missing_keys(parsed: Column, keys: list[str]) -> Column:
     """How many of ``keys`` the object ``parsed`` lacks (an explicit null counts as present)."""
     total = F.lit(0)

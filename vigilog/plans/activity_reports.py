@@ -11,7 +11,7 @@ from vigilog.functions import json as J
 from vigilog.functions import text as T
 from vigilog.operators import activity as A
 from vigilog.operators import records as R
-from vigilog.sources.tables import read_spread
+from vigilog.sources.tables import read_table
 
 ACTIVITY_TABLE = "activity_stream"
 ID_COLS = ["seq_no", "shard_id"]
@@ -19,7 +19,7 @@ ID_COLS = ["seq_no", "shard_id"]
 
 def _activity(spark: SparkSession, folder: str, extra: list[str] | None = None) -> DataFrame:
     session.configure(spark)
-    return read_spread(spark, folder, ACTIVITY_TABLE, [*ID_COLS, "value", *(extra or [])])
+    return read_table(spark, folder, ACTIVITY_TABLE).select(*[*ID_COLS, "value", *(extra or [])])
 
 
 def activity_valid_records(spark: SparkSession, folder: str) -> DataFrame:

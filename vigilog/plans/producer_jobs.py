@@ -66,60 +66,46 @@ def delivery_summary(spark: SparkSession, folder: str) -> DataFrame:
     return S.delivery_summary(read_table(spark, folder, "delivery_receipts"))
 
 
-def publish_records(records: DataFrame, make_sender, stream_name: str, receipts_folder: str,
-                    batch_size: int = 25) -> DataFrame:
-    """Publish ``records`` (``attempt_id``, ``partition_key``, ``record``) once and return the delivery
-    summary of the receipts written to ``receipts_folder``."""
-    statuses = P.keyed_publish(records.withColumnRenamed("attempt_id", "record_no"), make_sender, batch_size)
-    receipts = P.publish_and_record(statuses, stream_name, receipts_folder)
-    return S.delivery_summary(receipts)
+def publish(records: DataFrame, make_sender, stream_name: str, folder: str, batch_size: int = 25) -> DataFrame:
+    """Publish ``records`` (``attempt_id``, ``partition_key``, ``record``) once; return the delivery receipts.
 
-
-def _default_target(spark: SparkSession, name: str):
-    out = session.run_dir(spark, name)
-    return P.folder_sender(out + "/stream"), out + "/receipts"
+    The receipts are written to ``folder/receipts``. Without a sender, the messages go to ``folder/messages``.
+    """
+    numbered = records.withColumnRenamed("attempt_id", "record_no")
+    if make_sender is None:
+        statuses = P.publish_to_folder(numbered, folder + "/messages", batch_size)
+    else:
+        statuses = P.keyed_publish(numbered, make_sender, batch_size)
+    return P.publish_and_record(statuses, stream_name, folder + "/receipts")
 
 
 def auth_log_publish_job(spark: SparkSession, folder: str, make_sender=None, stream_name: str = "auth-log-stream",
-                         batch_size: int = 25, now: Column | None = None) -> DataFrame:
+                         batch_size: int = 25, now: Column | None = None, out: str | None = None) -> DataFrame:
     """Build auth log records, publish them in batches with their keys, record delivery statuses.
 
     Records are sent exactly once per call; the call returns the published messages (rebuilding them does
-    not send again). Without a sender, records land in a file-backed stream under the shared folder.
-    Callers that need the delivery summary use :func:`publish_records` directly.
+    not send again). Receipts, and without a sender the messages too, are written below ``out`` (a new folder
+    in the shared one by default); :func:`vigilog.operators.summaries.delivery_summary` sums the receipts up.
     """
     # One send time for the whole run, so the returned messages are the ones that were sent.
     now = F.lit(dt.datetime.now(dt.timezone.utc)) if now is None else now
     records = auth_log_records(spark, folder, now)
-    if make_sender is None:
-        make_sender, receipts_folder = _default_target(spark, "auth-publish")
-    else:
-        receipts_folder = session.run_dir(spark, "auth-publish") + "/receipts"
-    publish_records(records, make_sender, stream_name, receipts_folder, batch_size).collect()
+    publish(records, make_sender, stream_name, out or session.run_dir(spark, "auth-publish"), batch_size)
     return records
 
 
-def activity_log_publish_job(spark: SparkSession, folder: str, make_sender=None,
-                             stream_name: str = "activity-log-stream", batch_size: int = 1) -> DataFrame:
+def activity_log_publish_job(spark: SparkSession, folder: str, make_sender=None, stream_name: str = "activity-log-stream",
+                             batch_size: int = 1, out: str | None = None) -> DataFrame:
     """Build activity log records keyed by account, publish them and record delivery statuses."""
     records = activity_log_records(spark, folder)
-    if make_sender is None:
-        make_sender, receipts_folder = _default_target(spark, "activity-publish")
-    else:
-        receipts_folder = session.run_dir(spark, "activity-publish") + "/receipts"
-    publish_records(records, make_sender, stream_name, receipts_folder, batch_size).collect()
+    publish(records, make_sender, stream_name, out or session.run_dir(spark, "activity-publish"), batch_size)
     return records
 
 
-def keyed_publish(spark: SparkSession, folder: str, make_sender=None, batch_size: int = 25) -> DataFrame:
+def keyed_publish(spark: SparkSession, folder: str, make_sender=None, batch_size: int = 25, out: str | None = None) -> DataFrame:
     """Publish the activity records of the login attempts as keyed messages; one delivery receipt per record."""
-    records = activity_log_records(spark, folder).withColumnRenamed("attempt_id", "record_no")
-    if make_sender is None:
-        make_sender, receipts_folder = _default_target(spark, "keyed-publish")
-    else:
-        receipts_folder = session.run_dir(spark, "keyed-publish") + "/receipts"
-    statuses = P.keyed_publish(records, make_sender, batch_size)
-    return P.publish_and_record(statuses, "activity-log-stream", receipts_folder)
+    records = activity_log_records(spark, folder)
+    return publish(records, make_sender, "activity-log-stream", out or session.run_dir(spark, "keyed-publish"), batch_size)
 
 
 # Reference SQL (DuckDB) for the reports whose result SQL states exactly.

@@ -15,7 +15,7 @@ from vigilog.functions import text as T
 from vigilog.operators import records as R
 from vigilog.operators import risk
 from vigilog.operators import summaries as S
-from vigilog.sources.tables import read_spread, read_table
+from vigilog.sources.tables import read_table
 
 AUTH_TABLE = "auth_stream"
 ID_COLS = ["seq_no", "shard_id"]
@@ -28,7 +28,7 @@ def _auth(spark: SparkSession, folder: str) -> DataFrame:
 
 def _fields(spark: SparkSession, folder: str, extra: list[str] | None = None) -> DataFrame:
     session.configure(spark)
-    base = read_spread(spark, folder, AUTH_TABLE, [*ID_COLS, "value", *(extra or [])])
+    base = read_table(spark, folder, AUTH_TABLE).select(*[*ID_COLS, "value", *(extra or [])])
     return risk.extract_auth_fields(R.auth_objects(base))
 
 
@@ -44,7 +44,7 @@ def drop_blank_records(spark: SparkSession, folder: str) -> DataFrame:
 def classify_json_records(spark: SparkSession, folder: str) -> DataFrame:
     """Each non-blank auth log value as ``object``, ``non_object`` or ``malformed``."""
     session.configure(spark)
-    return R.classify_json(read_spread(spark, folder, AUTH_TABLE, [*ID_COLS, "value"])).select(*ID_COLS, "kind")
+    return R.classify_json(read_table(spark, folder, AUTH_TABLE).select(*[*ID_COLS, "value"])).select(*ID_COLS, "kind")
 
 
 def extract_auth_fields(spark: SparkSession, folder: str) -> DataFrame:
@@ -120,7 +120,7 @@ def risk_error_envelopes(spark: SparkSession, folder: str, now=None) -> DataFram
     """The error envelope of every non-blank auth log value that is not a JSON object."""
     session.configure(spark)
     now = F.current_timestamp() if now is None else now
-    parsed = R.with_lenient_parse(R.drop_blank(read_spread(spark, folder, AUTH_TABLE, [*ID_COLS, "value"])))
+    parsed = R.with_lenient_parse(R.drop_blank(read_table(spark, folder, AUTH_TABLE).select(*[*ID_COLS, "value"])))
     bad = R.filter_parsed(parsed, ~J.is_object(F.col("value"), F.col(R.PARSED)))
     return bad.select(
         *ID_COLS,
@@ -163,7 +163,7 @@ def failed_flag_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 def merge_json_fields(spark: SparkSession, folder: str, now=None, host: str = "spark") -> DataFrame:
     """Each object re-serialised with the enrichment keys set, and how many of them it lacked."""
-    base = read_spread(spark, folder, AUTH_TABLE, [*ID_COLS, "value"])
+    base = read_table(spark, folder, AUTH_TABLE).select(*[*ID_COLS, "value"])
     enriched = risk.enrich_parsed(R.auth_objects(base), now=now, host=host)
     lacked = R.missing_keys(F.col(R.PARSED), list(risk.ENRICHMENT_KEYS))
     return enriched.select(*ID_COLS, "line", lacked.alias("added_keys"))
@@ -176,14 +176,14 @@ def address_risk_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def arrival_lag_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per arrival hour, how late auth log objects reach the stream compared with their event time."""
-    base = read_spread(spark, folder, AUTH_TABLE, [*ID_COLS, "value", "arrival_ts"])
+    base = read_table(spark, folder, AUTH_TABLE).select(*[*ID_COLS, "value", "arrival_ts"])
     return S.arrival_lag_summary(R.auth_objects(base))
 
 
 def stream_intake_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per shard and arrival hour: auth records received, blank, malformed, objects, other JSON, replays."""
     session.configure(spark)
-    base = read_spread(spark, folder, AUTH_TABLE, ["seq_no", "shard_id", "arrival_ts", "value"])
+    base = read_table(spark, folder, AUTH_TABLE).select(*["seq_no", "shard_id", "arrival_ts", "value"])
     visible = T.has_visible_char(F.col("value"))
     parsed = base.withColumn(R.PARSED, F.when(visible, J.parse_lenient(F.col("value"))))
     return S.intake_summary(parsed)

@@ -9,8 +9,6 @@ pass over the landed input. A long-running deployment passes ``trigger={"process
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -161,26 +159,28 @@ def risk_backfill_job(spark: SparkSession, folder: str, now: Column | None = Non
     """Re-run the risk enrichment in batch over landed auth records for one processing day.
 
     Rows are those with ``arrival_ts`` in ``[from, to)`` when ``window`` is given. The day folder of ``now``
-    is replaced (dynamic partition overwrite), other day folders are untouched, so reruns never duplicate.
+    is replaced, also by an empty result; other day folders are untouched, so reruns never duplicate.
     """
     session.configure(spark)
     out = _out(spark, "risk-backfill", out)
     # One processing time for the run, so the folder written and the folder read back are the same day.
-    now = F.lit(dt.datetime.now(dt.timezone.utc)) if now is None else now
+    now = F.current_timestamp() if now is None else now
+    now = F.timestamp_micros(F.lit(spark.range(1).select(F.unix_micros(now.cast("timestamp"))).first()[0]))
+    day = spark.range(1).select(*[c.alias(k) for k, c in T.utc_date_parts(now).items()]).first()
+    day_folder = "/".join(f"{k}={day[k]}" for k in DAY_COLS)
     landed = spark.read.parquet(table_path(folder, "auth_stream"))
     if window is not None:
         low, high = window
         landed = landed.where((F.col("arrival_ts") >= F.lit(low)) & (F.col("arrival_ts") < F.lit(high)))
     rows = risk_stream(landed, now, host)
     per_file = K.records_per_file()
-    (rows.select(F.col("line").alias("value"), *DAY_COLS).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").option("maxRecordsPerFile", per_file)
-     .partitionBy(*DAY_COLS).text(out + "/lines"))
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .option("maxRecordsPerFile", per_file).partitionBy(*DAY_COLS).parquet(out + "/records"))
-    day = T.utc_date_parts(now)
-    same_day = (F.col("year") == day["year"]) & (F.col("month") == day["month"]) & (F.col("day") == day["day"])
-    return read_risk_records(spark, out).where(same_day)
+    (rows.drop(*DAY_COLS).write.mode("overwrite").option("maxRecordsPerFile", per_file)
+     .parquet(f"{out}/records/{day_folder}"))
+    written = read_risk_records(spark, out).where(" AND ".join(f"{k} = '{day[k]}'" for k in DAY_COLS))
+    # The lines come from the written records, so each value is parsed once.
+    (written.select(F.col("line").alias("value")).write.mode("overwrite").option("maxRecordsPerFile", per_file)
+     .text(f"{out}/lines/{day_folder}"))
+    return written
 
 
 def activity_stream_rows(stream: DataFrame, now: Column | None = None) -> DataFrame:

@@ -2,23 +2,20 @@
 
 Kafka is written by Spark's own sink (:func:`kafka_write`). Other targets (record streams, HTTP ingest...)
 are reached through a *sender*: a picklable factory returning an object with
-``send(keys: list[str], values: list[bytes]) -> list[str | None]`` (one error code per record, ``None`` when
-sent). :func:`keyed_publish` runs senders inside the tasks with ``mapInPandas``: each task sends its own
+``send(keys: list[str | None], values: list[bytes | None]) -> list[str | None]`` (one error code per record,
+``None`` when sent). :func:`keyed_publish` runs senders inside the tasks with ``mapInPandas``: each task sends its own
 rows in batches, so publishing scales with the number of tasks and nothing passes through the driver.
 
 A batch whose ``send`` raises counts as wholly failed; nothing is retried. Each batch has a stable id
 (task partition and batch number); a sender whose ``send`` accepts ``batch_id`` gets it, so a Spark task
 that is retried after losing its executor re-sends the same batches under the same ids and an idempotent
-target (like :class:`FolderStreamSender`) keeps one copy. Persist the statuses (see
+target keeps one copy. Persist the statuses (see
 :func:`publish_and_record`) before summarising them, so they are not recomputed.
 """
 
 from __future__ import annotations
 
 import inspect
-import json
-import os
-import uuid
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -51,6 +48,11 @@ def _batches(frames: Iterator[pd.DataFrame], size: int) -> Iterator[pd.DataFrame
         yield pd.concat(pending, ignore_index=True)
 
 
+def _check_batch_size(batch_size: int) -> None:
+    if not 1 <= batch_size <= MAX_BATCH:
+        raise ValueError(f"batch_size must be between 1 and {MAX_BATCH}")
+
+
 def keyed_publish(
     df: DataFrame,
     make_sender: Callable[[], object],
@@ -64,8 +66,7 @@ def keyed_publish(
     ``batch_size`` 1 sends singly; at most 500. Batches never span tasks. The result has
     ``record_no, partition_key, batch_no, ok, error_code, shard_id, sent_at``.
     """
-    if not 1 <= batch_size <= MAX_BATCH:
-        raise ValueError(f"batch_size must be between 1 and {MAX_BATCH}")
+    _check_batch_size(batch_size)
 
     def publish(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyspark import TaskContext
@@ -75,9 +76,9 @@ def keyed_publish(
         sender = make_sender()
         takes_id = "batch_id" in inspect.signature(sender.send).parameters
         for i, batch in enumerate(_batches(frames, batch_size)):
-            keys = batch[key].astype(str).tolist()
-            values = [v.encode("utf-8") for v in batch[value].tolist()]
+            keys = [None if pd.isna(k) else str(k) for k in batch[key]]
             try:
+                values = [None if v is None else v.encode("utf-8") for v in batch[value]]
                 if takes_id:
                     errors = list(sender.send(keys, values, batch_id=f"{task_part:05d}-{i:08d}"))
                 else:
@@ -125,37 +126,34 @@ def kafka_write(df: DataFrame, topic: str, bootstrap_servers: str, options: dict
     writer.save()
 
 
-class FolderStreamSender:
-    """A sender that lands each batch as one JSON-lines file in a shared folder (a file-backed stream).
-
-    Each line is ``{"partition_key": ..., "data": ...}``; files are written under a temporary name and
-    renamed, so readers never see partial batches, and a batch re-sent under the same id replaces its file.
-    """
-
-    shard_id = "folder-0"
-
-    def __init__(self, folder: str, run_id: str | None = None):
-        self.folder = folder
-        self.run_id = run_id or uuid.uuid4().hex
+MESSAGE_SCHEMA = "record_no BIGINT, partition_key STRING, data STRING, batch_no BIGINT, sent_at TIMESTAMP"
 
-    def send(self, keys: list[str], values: list[bytes], batch_id: str | None = None) -> list[str | None]:
-        os.makedirs(self.folder, exist_ok=True)
-        name = f"{self.run_id}-{batch_id}" if batch_id else uuid.uuid4().hex
-        tmp = os.path.join(self.folder, f".{name}.{uuid.uuid4().hex}.tmp")
-        with open(tmp, "w", encoding="utf-8") as out:
-            for k, v in zip(keys, values):
-                out.write(json.dumps({"partition_key": k, "data": v.decode("utf-8")}, ensure_ascii=False) + "\n")
-        os.replace(tmp, os.path.join(self.folder, f"{name}.jsonl"))
-        return [None] * len(keys)
-
-
-def folder_sender(folder: str) -> Callable[[], FolderStreamSender]:
-    """A picklable factory of :class:`FolderStreamSender` for ``folder``; one run id per factory, so retried
-    tasks of the same publish replace their own batches and separate publishes never collide."""
-    run_id = uuid.uuid4().hex
-    return lambda: FolderStreamSender(folder, run_id)
 
+def publish_to_folder(
+    df: DataFrame,
+    folder: str,
+    batch_size: int = 25,
+    key: str = "partition_key",
+    value: str = "record",
+    record_no: str = "record_no",
+) -> DataFrame:
+    """Write keyed messages to a new ``folder`` on any file system with Spark's own writer.
 
-def read_landed(spark: SparkSession, folder: str) -> DataFrame:
-    """Read the records a :class:`FolderStreamSender` landed."""
-    return spark.read.schema("partition_key STRING, data STRING").json(folder)
+    Returns the statuses of :func:`keyed_publish`, one for every message that the write committed; the messages
+    themselves are read with :func:`read_messages`. A failed write raises and commits nothing.
+    """
+    _check_batch_size(batch_size)
+    # The id's upper bits count the tasks, its lower 33 bits the rows of a task.
+    place = F.monotonically_increasing_id()
+    row = place.bitwiseAND(F.lit((1 << 33) - 1))
+    batch = F.shiftleft(F.shiftright(place, 33), 32) + F.floor(row / batch_size)
+    df.select(F.col(record_no).cast("bigint").alias("record_no"), F.col(key).alias("partition_key"), F.col(value).alias("data"),
+              batch.alias("batch_no"), F.current_timestamp().alias("sent_at")).write.parquet(folder)
+    return read_messages(df.sparkSession, folder).select(
+        "record_no", "partition_key", "batch_no", F.lit(True).alias("ok"), F.lit(None).cast("string").alias("error_code"),
+        F.lit("folder").alias("shard_id"), "sent_at")
+
+
+def read_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """The messages that :func:`publish_to_folder` wrote."""
+    return spark.read.schema(MESSAGE_SCHEMA).parquet(folder)

@@ -46,7 +46,7 @@ def read_first_available(spark: SparkSession, table: str, databases: list[str])
                 last_error = LookupError(f"{db}.{table} not found")
                 continue
             df = spark.table(f"`{db}`.`{table}`")
-            df.schema  # resolving the plan proves the table is readable
+            df.take(1)  # a table whose files cannot be read fails here, not later
             return df.withColumn("source_database", F.lit(db))
         except Exception as exc:
             last_error = exc
@@ -134,5 +134,8 @@ def _row_counts(spark: SparkSession, tables: list[tuple[str, str]]) -> list[int
     union = parts[0]
     for part in parts[1:]:
         union = union.unionByName(part)
-    found = {r["i"]: r["row_count"] for r in union.collect()}
+    try:
+        found = {r["i"]: r["row_count"] for r in union.collect()}
+    except Exception:  # one of the tables cannot be read: find it
+        return [None] if len(tables) == 1 else [n for table in tables for n in _row_counts(spark, [table])]
     return [found.get(i) for i in range(len(tables))]

@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
-import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,20 +46,23 @@ def _start_time(start) -> dt.datetime | None:
     return None
 
 
-def resolve_latest(checkpoint: str | None) -> dt.datetime:
-    """The wall-clock time ``latest`` means for a file stream: recorded in a local checkpoint folder on
-    first start and read back on restarts, so a restart does not skip what arrived while the job was down.
-    For checkpoints on remote storage pass the start time itself instead of ``latest``."""
+def resolve_latest(spark: SparkSession, checkpoint: str | None) -> dt.datetime:
+    """The wall-clock time ``latest`` means for a file stream: recorded in the checkpoint folder on first start
+    and read back on restarts, so a restart does not skip what arrived while the job was down."""
     now = dt.datetime.now(dt.timezone.utc)
-    if not checkpoint or "://" in checkpoint:
+    if not checkpoint:
         return now
-    marker = os.path.join(checkpoint, "start_position.json")
-    if os.path.exists(marker):
-        with open(marker, encoding="utf-8") as f:
-            return dt.datetime.fromisoformat(json.load(f)["latest"])
-    os.makedirs(checkpoint, exist_ok=True)
-    with open(marker, "w", encoding="utf-8") as f:
-        json.dump({"latest": now.isoformat()}, f)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    marker = path(checkpoint.rstrip("/") + "/start_position.txt")
+    fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(marker):
+        return dt.datetime.fromisoformat(spark.read.text(marker.toString()).first()[0])
+    # Renamed when complete, so a start that is cut short leaves no half marker.
+    written = path(marker.toString() + "." + uuid.uuid4().hex)
+    out = fs.create(written)
+    out.writeBytes(now.isoformat())
+    out.close()
+    fs.rename(written, marker)
     return now
 
 
@@ -80,7 +83,7 @@ def read_file_stream(
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     df = reader.load(path)
     if start == LATEST:
-        since = resolve_latest(checkpoint)
+        since = resolve_latest(spark, checkpoint)
         df = df.where(F.col("_metadata.file_modification_time") >= F.lit(since))
     elif start != EARLIEST:
         df = df.where(F.col(time_column) >= F.lit(_start_time(start)))

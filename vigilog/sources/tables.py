@@ -15,22 +15,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def read_spread(spark: SparkSession, folder: str, name: str, columns: list[str]) -> DataFrame:
-    """Read ``columns`` of table ``name`` for CPU-heavy per-record work, with at least one task per core.
-
-    A large table already splits into many scan tasks and is returned as read. A table stored as a few
-    large row groups would leave most cores idle while its values are parsed, so it is spread round-robin
-    over the default parallelism first (a shuffle of a small input, never of a large one).
-    """
-    df = read_table(spark, folder, name).select(*columns)
-    try:
-        cores = spark.sparkContext.defaultParallelism
-        scan_tasks = df.rdd.getNumPartitions()
-    except Exception:  # sessions without an RDD view of the plan (remote clients) read as is
-        return df
-    return df.repartition(cores) if scan_tasks < cores else df
-
-
 def table_schema(spark: SparkSession, folder: str, name: str):
     """The declared schema of table ``name``, for streaming reads that need one up front."""
     return spark.read.parquet(table_path(folder, name)).schema

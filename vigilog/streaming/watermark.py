@@ -18,10 +18,16 @@ from pyspark.sql import functions as F
 DEFAULT_DELAY_SECONDS = 5.0
 
 
+# Rows that one task orders, about.
+BLOCK_ROWS = 1_000_000
+
+
 def _blocks(df: DataFrame, order_col: str, blocks: int) -> DataFrame:
     """Add ``_block``: contiguous ranges of ``order_col`` holding about the same number of rows."""
     probabilities = [i / blocks for i in range(1, blocks)]
     bounds = sorted(set(df.approxQuantile(order_col, probabilities, 0.001))) if blocks > 1 else []
+    if not bounds:
+        return df.withColumn("_block", F.lit(0))
     splits = [float("-inf")] + [float(b) for b in bounds] + [float("inf")]
     keyed = df.withColumn("_order_d", F.col(order_col).cast("double"))
     # Casting to double keeps the order (ties stay in one block), so blocks remain contiguous.
@@ -37,7 +43,7 @@ def with_watermark_before(
     blocks: int | None = None,
 ) -> DataFrame:
     """Add ``watermark_before`` and ``is_late`` to every row (rows with NULL event times included)."""
-    blocks = blocks or max(1, df.sparkSession.sparkContext.defaultParallelism)
+    blocks = blocks or max(df.sparkSession.sparkContext.defaultParallelism, -(-df.count() // BLOCK_ROWS))
     blocked = _blocks(df, order_col, blocks)
     earlier = Window.partitionBy("_block").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
     local = blocked.withColumn("_prev_local", F.max(time_col).over(earlier))
