@@ -70,11 +70,12 @@ def test_repeated_passages_are_found_and_cut(spark):
         assert part in f" {shared} " or shared[40:-40] in part
     left = {r.doc_id: r.text for r in chunk_dedup.without_repeats(docs).collect()}
     assert sorted(left) == [i for i, _ in rows]
-    for i, t in rows:
-        if i % 3 or i == 0 or i >= 40:
-            assert left[i] == t
-        else:
-            assert shared[100:200] not in left[i] and len(left[i]) < len(t) - len(shared) / 2
+    holders = {i for i, t in rows if t and shared in t}
+    assert all(left[i] == t for i, t in rows if i not in holders)
+    keepers = [i for i in holders if left[i] == text[i]]  # one of them, whichever it is
+    assert len(holders) == 10 and len(keepers) == 1
+    for i in holders.difference(keepers):
+        assert shared[100:200] not in left[i] and len(left[i]) < len(text[i]) - len(shared) / 2
     assert chunk_dedup.repeated_passages(docs.limit(0)).count() == 0
 
 

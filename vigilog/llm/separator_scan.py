@@ -51,7 +51,7 @@ def count_tokens(files: DataFrame, end_id: int, block_ids: int = BLOCK_IDS) -> D
     found = storage.save(blocks.repartition(tasks).mapInArrow(
         scan, "location STRING, block BIGINT, cut BOOLEAN, ends ARRAY<BIGINT>"), "separators")
     before = Window.partitionBy("location").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    summary = found.select("location", "block", F.size("ends").alias("n"), F.element_at("ends", -1).alias("last"))
+    summary = found.select("location", "block", F.size("ends").alias("n"), F.try_element_at("ends", F.lit(-1)).alias("last"))
     scanned = summary.select("location", "block", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("earlier"),
                              F.coalesce(F.max("last").over(before), F.lit(-1)).alias("previous"))
     ends = found.where(F.size("ends") > 0).join(scanned, ["location", "block"])
