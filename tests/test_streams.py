@@ -170,3 +170,14 @@ def test_backfill_without_rows_empties_the_day(spark, tiny_dir):
 def test_latest_keeps_its_meaning_over_restarts(spark, tmp_path):
     for checkpoint in (str(tmp_path / "a"), f"file://{tmp_path}/b"):
         assert SRC.resolve_latest(spark, checkpoint) == SRC.resolve_latest(spark, checkpoint)
+
+
+def test_a_backlog_takes_several_micro_batches(spark, tiny_dir, tmp_path):
+    table = spark.read.parquet(f"{tiny_dir}/auth_stream.parquet")
+    landing, out = str(tmp_path / "landing"), _run_dir(spark, "backlog-test")
+    table.repartition(3).write.parquet(landing)
+    stream = SRC.read_file_stream(spark, landing, table.schema, start=SRC.EARLIEST, max_bytes_per_trigger=1)
+    query = stream_jobs.start_risk_job(spark, stream, out, now=now(), trigger=runner.AVAILABLE_NOW)
+    runner.run_until_done(query)
+    assert sum(name.isdigit() for name in os.listdir(out + "/_checkpoints/records/commits")) == 3
+    assert stream_jobs.read_risk_records(spark, out).count() == risk.enrich(table).count()

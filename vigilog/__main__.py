@@ -1,6 +1,7 @@
 """Command line: run one job or report over a folder of landed tables.
 
     spark-submit --py-files vigilog.zip -m vigilog risk_level_counts --tables /data/landed --out /data/reports/levels
+    python -m vigilog topic_archive_job --tables /data/landed --set topic=olb.auth.logs --set out=/data/archive
     python -m vigilog --list
 
 The result is written as Parquet to ``--out`` (or shown when ``--out`` is absent). Streaming jobs write their
@@ -11,8 +12,11 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import sys
 
+from pyspark.sql import functions as F
+
 from vigilog.plans import (
     activity_reports,
     feed_jobs,
@@ -39,11 +43,28 @@ def jobs() -> dict:
     return found
 
 
+def settings(job, given: list[str]) -> dict:
+    """The keyword arguments of ``job`` from ``name=value`` texts; times are UTC, numbers and true/false as in JSON."""
+    known, found = inspect.signature(job).parameters, {}
+    for name, sign, value in (text.partition("=") for text in given):
+        if not sign or name not in list(known)[2:]:
+            raise ValueError(f"{job.__name__} has no setting {name!r}; it has {', '.join(list(known)[2:]) or 'none'}")
+        if "Column" in str(known[name].annotation):
+            found[name] = F.lit(value).cast("timestamp")
+        elif isinstance(known[name].default, (bool, int, float)):
+            found[name] = json.loads(value)
+        else:
+            found[name] = value
+    return found
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="vigilog", description=__doc__.split("\n")[0])
     parser.add_argument("job", nargs="?", help="job or report name")
     parser.add_argument("--tables", help="folder of landed tables (<name>.parquet)")
     parser.add_argument("--out", help="where to write the result as Parquet")
+    parser.add_argument("--set", action="append", default=[], metavar="NAME=VALUE",
+                        help="a setting of the job, such as topic, start, out or prefix (repeatable)")
     parser.add_argument("--list", action="store_true", help="list the jobs and reports")
     args = parser.parse_args(argv)
     registry = jobs()
@@ -56,7 +77,12 @@ def main(argv: list[str] | None = None) -> int:
     from pyspark.sql import SparkSession
 
     spark = SparkSession.builder.appName(f"vigilog-{args.job}").getOrCreate()
-    result = registry[args.job](spark, args.tables)
+    job = registry[args.job]
+    try:
+        chosen = settings(job, args.set)
+    except ValueError as wrong:
+        parser.error(str(wrong))
+    result = job(spark, args.tables, **chosen)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
     else:

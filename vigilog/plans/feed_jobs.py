@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from vigilog import session
 from vigilog.functions import text as T
@@ -52,25 +53,31 @@ def relay_line(message: Column, processed_time: Column) -> Column:
                      {"ignoreNullFields": "false"})
 
 
-def feed_relay_job(spark: SparkSession, folder: str, now: Column | None = None, start=SRC.EARLIEST,
-                   out: str | None = None) -> DataFrame:
-    """Relay the typed stream table to an output stream of JSON records under a 5-second watermark.
+def start_feed_relay(stream: DataFrame, out: str, now: Column | None = None,
+                     trigger: dict | None = None) -> list[StreamingQuery]:
+    """Start relaying a stream of JSON lines (``seq_no, value``) to JSON records under a 5-second watermark.
 
     The watermark is declared on ``event_time``; no operator consumes it, so late rows and rows without an
     event time are relayed too. Rows that fail to parse go to ``out/rejected`` unchanged.
     """
-    out = out or session.run_dir(spark, "feed-relay")
     now = F.current_timestamp() if now is None else now
-    stream = _feed_stream(spark, folder, start, out + "/_checkpoints/relay")
     table = feed.stream_table(stream, keep=["seq_no"]).withWatermark("event_time", WATERMARK_DELAY)
     processed = F.date_trunc("millisecond", now)
     relayed = table.select("seq_no", "message", processed.alias("processed_time"),
                            relay_line(F.col("message"), processed).alias("line"))
-    runner.run_until_done(
-        runner.start_file_sink(relayed, out + "/relay", out + "/_checkpoints/relay", trigger=runner.AVAILABLE_NOW),
+    return [
+        runner.start_file_sink(relayed, out + "/relay", out + "/_checkpoints/relay", trigger=trigger),
         runner.start_file_sink(feed.rejected_rows(stream), out + "/rejected", out + "/_checkpoints/rejected",
-                               trigger=runner.AVAILABLE_NOW),
-    )
+                               trigger=trigger),
+    ]
+
+
+def feed_relay_job(spark: SparkSession, folder: str, now: Column | None = None, start=SRC.EARLIEST,
+                   out: str | None = None) -> DataFrame:
+    """Relay the landed feed to an output stream of JSON records; see :func:`start_feed_relay`."""
+    out = out or session.run_dir(spark, "feed-relay")
+    stream = _feed_stream(spark, folder, start, out + "/_checkpoints/relay")
+    runner.run_until_done(*start_feed_relay(stream, out, now, runner.AVAILABLE_NOW))
     return spark.read.schema("seq_no BIGINT, message STRING, processed_time TIMESTAMP, line STRING").parquet(
         out + "/relay")
 

@@ -236,47 +236,59 @@ def activity_enrichment_job(spark: SparkSession, folder: str, now: Column | None
     return spark.read.schema(ACTIVITY_SCHEMA).parquet(out + "/records").drop("audit", "alert")
 
 
-def topic_archive_job(spark: SparkSession, folder: str, topic: str = "olb.activity.logs", now: Column | None = None,
-                      out: str | None = None, echo: bool = True) -> DataFrame:
-    """Archive one topic's messages untouched into hourly bucket folders of text files, echoing them.
+def start_topic_archive(messages: DataFrame, out: str, topic: str, now: Column | None = None, echo: bool = True,
+                        trigger: dict | None = None, max_bytes: int = K.MAX_FILE_BYTES) -> list[StreamingQuery]:
+    """Start archiving one topic of a broker stream (:func:`vigilog.sources.streams.read_kafka` or landed messages).
 
-    Reads the landed broker messages as a stream from the earliest offset. Values that are NULL are skipped;
-    bytes are decoded as UTF-8. Each line is also printed to the console when ``echo`` is set.
+    Text files go to ``out/lines/bucket=``, typed records to ``out/records/bucket=``; values that are NULL are
+    skipped. With ``echo``, executors also print each line.
     """
-    out = _out(spark, "topic-archive", out)
     now = F.current_timestamp() if now is None else now
-    messages = _stream(spark, folder, "broker_messages", time_column="timestamp")
     rows = SRC.topic_values(messages, topic).where(F.col("value").isNotNull())
     rows = K.with_hourly_bucket(rows.withColumnRenamed("value", "line"), now)
-    per_file = K.records_per_file()
+    per_file = K.records_per_file(max_bytes)
     queries = [
-        runner.start_file_sink(rows.select("line", "bucket"), out + "/lines", out + "/_checkpoints/lines",
-                               fmt="text", partition_by=["bucket"], trigger=runner.AVAILABLE_NOW,
-                               max_records_per_file=per_file),
+        runner.start_file_sink(rows.select("line", "bucket"), out + "/lines", out + "/_checkpoints/lines", fmt="text",
+                               partition_by=["bucket"], trigger=trigger, max_records_per_file=per_file),
         runner.start_file_sink(rows, out + "/records", out + "/_checkpoints/records", partition_by=["bucket"],
-                               trigger=runner.AVAILABLE_NOW, max_records_per_file=per_file),
+                               trigger=trigger, max_records_per_file=per_file),
     ]
     if echo:
-        queries.append(runner.start_console_sink(rows.withColumn("console", F.col("line")),
-                                                 out + "/_checkpoints/console", trigger=runner.AVAILABLE_NOW))
-    runner.run_until_done(*queries)
+        queries.append(runner.start_console_sink(rows, out + "/_checkpoints/console", "line", trigger))
+    return queries
+
+
+def topic_archive_job(spark: SparkSession, folder: str, topic: str = "olb.activity.logs", now: Column | None = None,
+                      out: str | None = None, echo: bool = True) -> DataFrame:
+    """Archive one topic's messages untouched into hourly bucket folders of text files, echoing them.
+
+    Reads the landed broker messages as a stream from the earliest offset; see :func:`start_topic_archive`.
+    """
+    out = _out(spark, "topic-archive", out)
+    messages = _stream(spark, folder, "broker_messages", time_column="timestamp")
+    runner.run_until_done(*start_topic_archive(messages, out, topic, now, echo, runner.AVAILABLE_NOW))
     schema = "topic STRING, partition INT, offset BIGINT, line STRING, bucket STRING"
     return spark.read.schema(schema).parquet(out + "/records")
 
 
+def start_topic_tap(messages: DataFrame, out: str, topic: str, prefix: str = "Processed: ", label: str | None = None,
+                    echo: bool = True, trigger: dict | None = None) -> list[StreamingQuery]:
+    """Start tapping one topic of a broker stream: executors print each prefixed value, ``out/records`` keeps it."""
+    rows = SRC.topic_values(messages, topic).where(F.col("value").isNotNull())
+    rows = rows.select("topic", "partition", "offset", F.concat(F.lit(prefix), F.col("value")).alias("line"))
+    rows = rows.withColumn("console", K.console_text(F.col("line"), label))
+    queries = [runner.start_file_sink(rows, out + "/records", out + "/_checkpoints/records", trigger=trigger)]
+    if echo:
+        queries.append(runner.start_console_sink(rows, out + "/_checkpoints/console", trigger=trigger))
+    return queries
+
+
 def topic_tap_job(spark: SparkSession, folder: str, topic: str = "olb.activity.logs", prefix: str = "Processed: ",
                   label: str | None = None, out: str | None = None, echo: bool = True) -> DataFrame:
     """Tap a topic: prefix each message value and print it (``label> `` first when a label is given)."""
     out = _out(spark, "topic-tap", out)
     messages = _stream(spark, folder, "broker_messages", time_column="timestamp")
-    rows = SRC.topic_values(messages, topic).where(F.col("value").isNotNull())
-    rows = rows.select("topic", "partition", "offset", F.concat(F.lit(prefix), F.col("value")).alias("line"))
-    rows = rows.withColumn("console", K.console_text(F.col("line"), label))
-    queries = [runner.start_file_sink(rows, out + "/records", out + "/_checkpoints/records",
-                                      trigger=runner.AVAILABLE_NOW)]
-    if echo:
-        queries.append(runner.start_console_sink(rows, out + "/_checkpoints/console", trigger=runner.AVAILABLE_NOW))
-    runner.run_until_done(*queries)
+    runner.run_until_done(*start_topic_tap(messages, out, topic, prefix, label, echo, runner.AVAILABLE_NOW))
     return spark.read.schema("topic STRING, partition INT, offset BIGINT, line STRING, console STRING").parquet(
         out + "/records")
 

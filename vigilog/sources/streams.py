@@ -34,6 +34,9 @@ ENRICHMENT_JOB_START = LATEST
 STREAM_TABLE_START = LATEST
 ARCHIVE_JOB_START = EARLIEST
 
+# Bytes of landed files that one micro-batch takes, so a long backlog is worked off in restartable steps.
+MAX_BATCH_BYTES = 256 << 30
+
 STREAM_COLUMNS = ["seq_no", "shard_id", "partition_key", "arrival_ts", "value"]
 BROKER_COLUMNS = ["topic", "partition", "offset", "key", "value", "timestamp"]
 
@@ -76,11 +79,18 @@ def read_file_stream(
     time_column: str = "arrival_ts",
     checkpoint: str | None = None,
     max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int = MAX_BATCH_BYTES,
 ) -> DataFrame:
-    """Stream records landed as files at ``path`` from the given start position."""
+    """Stream records landed as files at ``path`` from the given start position.
+
+    A micro-batch takes files of up to ``max_bytes_per_trigger`` (at least one file), or a number of files
+    when ``max_files_per_trigger`` is given.
+    """
     reader = spark.readStream.format(fmt).schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    else:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     df = reader.load(path)
     if start == LATEST:
         since = resolve_latest(spark, checkpoint)

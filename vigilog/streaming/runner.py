@@ -45,11 +45,21 @@ def start_file_sink(
 
 def start_console_sink(stream: DataFrame, checkpoint: str, column: str = "console",
                        trigger: dict | None = None) -> StreamingQuery:
-    """Print ``column`` of every row to standard output (Spark's console sink)."""
-    writer = stream.select(column).writeStream.format("console").outputMode("append")
-    writer = writer.option("checkpointLocation", checkpoint).option("truncate", "false").option("numRows", 1 << 30)
-    writer = writer.trigger(**(trigger or {"processingTime": CHECKPOINT_INTERVAL}))
-    return writer.start()
+    """Print ``column`` of every row as a plain line, in the output of the executor that handles the row.
+
+    No row passes through the driver. Rows without a text print nothing; after a lost task its lines are
+    printed again.
+    """
+    def print_lines(batches):
+        for batch in batches:
+            lines = batch.column(0).drop_null()
+            if len(lines):
+                print("\n".join(lines.to_pylist()), flush=True)
+            yield batch.slice(0, 0)
+
+    printed = stream.select(column).mapInArrow(print_lines, f"`{column}` STRING")
+    writer = printed.writeStream.format("noop").outputMode("append").option("checkpointLocation", checkpoint)
+    return writer.trigger(**(trigger or {"processingTime": CHECKPOINT_INTERVAL})).start()
 
 
 def ensure_folder(spark, path: str) -> None:
