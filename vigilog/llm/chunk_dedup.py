@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vigilog import session
@@ -86,20 +86,22 @@ def repeated_passages(docs: DataFrame, min_passage: int = MIN_PASSAGE) -> DataFr
     kept = F.struct("doc_id", "start") == F.col("first")
     place = F.struct("start", "length", (~kept).alias("repeated"), F.col("first.doc_id").alias("first_doc_id"))
     listed = places.groupBy("doc_id").agg(F.array_sort(F.collect_set(place)).alias("chunks"))
-    # Chunks that touch and are alike in ``repeated`` make one passage.
-    grown = F.aggregate("chunks", F.expr("CAST(array() AS ARRAY<STRUCT<start: INT, length: INT, repeated: BOOLEAN, first_doc_id: BIGINT>>)"),
-                        _grow)
-    passage = listed.select("doc_id", F.explode(grown).alias("p")).select("doc_id", "p.*")
+    # Chunks that touch and are alike in ``repeated`` make one passage, from one that opens it to one that closes it.
+    ends = listed.select("doc_id", F.filter("chunks", lambda c, i: (i == 0) | ~_touch(_chunk(i - 1), c)).alias("opening"),
+                         F.filter("chunks", lambda c, i: (i == F.size("chunks") - 1) | ~_touch(c, _chunk(i + 1))).alias("closing"))
+    passage = ends.select("doc_id", F.explode(F.arrays_zip("opening", "closing")).alias("p")).select(
+        "doc_id", "p.opening.start", (F.col("p.closing.start") + F.col("p.closing.length") - F.col("p.opening.start")).alias("length"),
+        "p.opening.repeated", "p.opening.first_doc_id")
     return passage.where(F.col("length") >= min_passage)
 
 
-def _grow(passages, chunk):
-    last = F.element_at(passages, -1)
-    longer = F.struct(last["start"].alias("start"), (chunk["start"] + chunk["length"] - last["start"]).alias("length"),
-                      last["repeated"].alias("repeated"), last["first_doc_id"].alias("first_doc_id"))
-    touches = (F.size(passages) > 0) & (last["start"] + last["length"] == chunk["start"]) & (last["repeated"] == chunk["repeated"])
-    return F.when(touches, F.concat(F.slice(passages, 1, F.size(passages) - 1), F.array(longer))).otherwise(
-        F.concat(passages, F.array(chunk)))
+def _chunk(i: Column) -> Column:
+    return F.get("chunks", i)
+
+
+def _touch(chunk: Column, following: Column) -> Column:
+    """Whether one chunk goes on where the other ends, as part of the same passage."""
+    return F.coalesce((chunk["start"] + chunk["length"] == following["start"]) & (chunk["repeated"] == following["repeated"]), F.lit(False))
 
 
 def without_repeats(docs: DataFrame, min_passage: int = MIN_PASSAGE) -> DataFrame:
