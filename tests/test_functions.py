@@ -16,7 +16,8 @@ from vigilog.functions import text as T
 # Field values made up for the test: every JSON kind and awkward texts.
 VALUES = ['"abc"', '" 7 "', '"+7"', '"-12"', '"3.9"', '"1e1"', '"abc"', '""', '"99999999999"', "5", "-5", "4294967299",
           "-2147483649", "2.5", "1.50", "100.0", "1e7", "12345678901234567890", "true", "false", "null",
-          '[1, "a"]', '{"a": 1}', "1e-5", '"NaN"', '"Infinity"', '"  "', '"0x10"']
+          '[1, "a"]', '{"a": 1}', '{"z": [null, true, 1.50], "a": "x"}', '["a,null,b", {}]', "[]",
+          '["it\'s", "say \\"it\'s\\"", "a\\nb", 1e20]', "1e-5", '"NaN"', '"Infinity"', '"  "', '"0x10"']
 
 
 @pytest.fixture(scope="module")
@@ -28,7 +29,7 @@ def fields(spark):
         "text": ("f", lambda f, k: J.java_text(f, "DEF", k)),
         "int": ("f", J.java_int),
         "dbl": ("f", J.java_double),
-        "py": ("f", lambda f, k: J.python_text(f, "ABSENT", k)),
+        "py": ("f", lambda f, k: J.python_text(f, "ABSENT", k, F.col("value"), "f")),
         "falsy": ("f", J.python_falsy),
         "kind": ("f", lambda f, k: k),
     }).collect()

@@ -180,7 +180,6 @@ def _saturate_int32(d: Column) -> Column:
 
 
 
-
 def _java_double_text(t: Column) -> Column:
     """A trimmed text as a double; NULL unless Java reads it as one (``Infinity`` and ``NaN`` in just this spelling)."""
     return F.when(~t.rlike("(?i)^[+-]?(inf(inity)?|nan)$") | t.rlike("^[+-]?(Infinity|NaN)$"), t.try_cast("double"))
@@ -224,11 +223,12 @@ def java_double(v: Column, k: Column | None = None) -> Column:
     )
 
 
-def python_text(v: Column, absent: str | None, k: Column | None = None) -> Column:
+def python_text(v: Column, absent: str | None, k: Column | None, value: Column, key: str) -> Column:
     """A VARIANT value as Python's ``str()`` prints it after ``json.loads``; ``absent`` when the key is absent.
 
     Strings as they are, ``None`` for null, ``True``/``False``, integers in decimal, floats in Python's
-    shortest form (``2.5``, ``1e+16``), containers as their JSON text with Python's spellings of the literals.
+    shortest form (``2.5``, ``1e+16``), lists and dicts by :func:`python_container_text`
+    from ``key`` of the whole JSON text ``value``.
     """
     f = Field.of(v, k)
     k = f.k
@@ -239,7 +239,7 @@ def python_text(v: Column, absent: str | None, k: Column | None = None) -> Colum
         .when(k == "boolean", F.when(f.s == "true", F.lit("True")).otherwise(F.lit("False")))
         .when(k == "integer", f.s)
         .when(k == "fraction", python_float_text(f.d))
-        .otherwise(python_container_text(f.s))
+        .otherwise(python_container_text(value, key, f.s))
     )
 
 
@@ -264,19 +264,31 @@ def python_float_text(d: Column) -> Column:
     )
 
 
-def python_container_text(json_text: Column) -> Column:
-    """Approximate Python's ``str()`` of a list or dict from its JSON text.
+# The tokens of a JSON text: strings, punctuation, and runs of anything else (numbers and literals).
+_TOKENS = r'("(?:[^"\\]|\\.)*"|[,:\[\]{}]|[^",:\[\]{}\s]+)'
+_PYTHON_TOKENS = {",": ", ", ":": ": ", "true": "True", "false": "False", "null": "None"}
+
+
+def python_container_text(value: Column, key: str, parsed: Column) -> Column:
+    """Python's ``str()`` of the list or dict under ``key`` of the JSON text ``value``.
 
-    Separators and literals follow Python (``, `` and ``: ``; ``True``, ``False``, ``None``) and strings are
-    single-quoted; escapes inside strings are left as JSON writes them.
+    The tokens come from ``value``, which keeps the order of keys; ``parsed``, the container's own JSON text, steps
+    in where ``value`` holds ``NaN`` or an infinity. Control characters other than tabs and line ends stay as they are.
     """
-    t = F.regexp_replace(json_text, '"((?:[^"\\\\]|\\\\.)*)"', "'$1'")
-    t = F.regexp_replace(t, "(?<=[\\[,:])true(?=[\\],}])", "True")
-    t = F.regexp_replace(t, "(?<=[\\[,:])false(?=[\\],}])", "False")
-    t = F.regexp_replace(t, "(?<=[\\[,:])null(?=[\\],}])", "None")
-    t = F.regexp_replace(t, "(?<=['\\]}0-9a-zA-Z]),(?=['\\[{0-9a-zA-Z-])", ", ")
-    t = F.regexp_replace(t, "(?<=')(:)(?=['\\[{0-9a-zA-Z-])", ": ")
-    return t
+    source = F.coalesce(F.get_json_object(value, f"$['{key}']"), parsed)
+    return F.array_join(F.transform(F.regexp_extract_all(source, F.lit(_TOKENS), F.lit(1)), _python_token), "")
+
+
+def _python_token(token: Column) -> Column:
+    text = F.get_json_object(F.concat(F.lit('{"s":'), token, F.lit("}")), "$.s")
+    for char, escape in (("\\", "\\\\"), ("\n", "\\n"), ("\r", "\\r"), ("\t", "\\t")):
+        text = F.replace(text, F.lit(char), F.lit(escape))
+    quoted = F.when(text.contains("'") & ~text.contains('"'), F.concat(F.lit('"'), text, F.lit('"'))).otherwise(
+        F.concat(F.lit("'"), F.replace(text, F.lit("'"), F.lit("\\'")), F.lit("'")))
+    printed = F.when(token.startswith('"'), quoted)
+    for json_token, python_token in _PYTHON_TOKENS.items():
+        printed = printed.when(token == json_token, F.lit(python_token))
+    return printed.when(token.rlike(r"^(-?[0-9]+|[\[\]{}])$"), token).otherwise(python_float_text(token.try_cast("double")))
 
 
 def python_falsy(v: Column, k: Column | None = None) -> Column:

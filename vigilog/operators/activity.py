@@ -108,9 +108,10 @@ PRINTED_FIELDS = {"_p_account": "account_number", "_p_ip": "client_ip", "_p_path
 
 def with_printed_fields(df: DataFrame) -> DataFrame:
     """Add the log lines' fields as Python prints them (NULL when the key is absent)."""
-    return J.read_fields(df, F.col(R.PARSED), {
-        name: (key, lambda f, k: J.python_text(f, None, k)) for name, key in PRINTED_FIELDS.items()
-    })
+    def printed(key: str):
+        return key, lambda f, k: J.python_text(f, None, k, F.col("value"), key)
+
+    return J.read_fields(df, F.col(R.PARSED), {name: printed(key) for name, key in PRINTED_FIELDS.items()})
 
 
 def audit_line(status: Column, failed: Column, suspicious: Column) -> Column:
