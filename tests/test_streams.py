@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from vigilog import session
@@ -93,13 +94,15 @@ def test_line_files_split_at_line_breaks(spark, tmp_path):
     assert got == sorted(["a", "b", "c", "d", "e", "f", "g", "  h  "])
 
 
-def test_rolling_files_respect_the_size_bound(spark, tiny_dir):
-    report = file_writes.rolling_file_write(spark, tiny_dir, max_bytes=20_000)
+@pytest.mark.parametrize("streaming", [False, True])
+def test_rolling_files_respect_the_size_bound(spark, tiny_dir, streaming):
+    report = file_writes.rolling_file_write(spark, tiny_dir, max_bytes=20_000, streaming=streaming)
     rows = report.collect()
     longest = spark.read.parquet(f"{tiny_dir}/activity_stream.parquet").agg(
         F.max(F.octet_length("value") + 1)).first()[0]
     assert len(rows) > 1 and all(r.lines > 0 for r in rows)
     assert all(r.bytes <= 20_000 + longest for r in rows)
+    assert len(rows) <= sum(r.bytes for r in rows) / 20_000 + 4  # full on average, but for each task's last file
     values = file_writes._values(spark, tiny_dir, "activity_stream")
     assert sum(r.lines for r in rows) >= values.count()
 

@@ -6,6 +6,10 @@ of that folder sees, read back as text, so the round trip is part of the result.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,14 +68,20 @@ def hourly_bucket_write(spark: SparkSession, folder: str, now: Column | None = N
     return K.read_lines(spark, out, ["bucket"])
 
 
-def bounded_records_per_file(lines: DataFrame, max_bytes: int, line: str = "line") -> int:
-    """Records per part file that keep every file within ``max_bytes`` plus at most one line.
+def with_part_number(lines: DataFrame, max_bytes: int) -> DataFrame:
+    """``line, part`` of ``(line)``: the part of each task's output, in steps of ``max_bytes``, where a line begins.
 
-    Uses the longest line (one aggregation): ``max_bytes // longest`` lines of at most ``longest`` bytes each
-    never exceed ``max_bytes``; when a single line is longer than ``max_bytes`` each file holds one line.
+    A part exceeds ``max_bytes`` by less than one line, its newline included.
     """
-    longest = lines.agg(F.max(F.octet_length(F.col(line)) + 1).alias("m")).first()["m"] or 1
-    return max(1, max_bytes // longest)
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        written = 0
+        for batch in batches:
+            sizes = pc.binary_length(batch.column(0)).to_numpy(zero_copy_only=False).astype("int64") + 1
+            ends = written + sizes.cumsum()
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array((ends - sizes) // max_bytes)], ["line", "part"])
+            written = int(ends[-1]) if len(ends) else written
+
+    return lines.select("line").mapInArrow(number, "line STRING, part BIGINT")
 
 
 def part_file_report(spark: SparkSession, out: str) -> DataFrame:
@@ -88,23 +98,23 @@ def rolling_file_write(spark: SparkSession, folder: str, max_bytes: int = K.MAX_
                        streaming: bool = False, trigger: dict | None = None) -> DataFrame:
     """Write non-blank activity log values as line files bounded by ``max_bytes``; report each part file.
 
-    Size: the record bound of :func:`bounded_records_per_file`. Age and idleness: a streaming run closes its
+    Size: parts are numbered by :func:`with_part_number` and written to a folder for each number. Age and idleness: a streaming run closes its
     part files at the end of every micro-batch, so with ``trigger=roll_trigger(max_age, idle)`` no file stays
     open longer than either (the default runs over what has arrived and stops). Committed files are never
     renamed or deleted.
     """
     out = out or session.run_dir(spark, "rolling")
-    values = _values(spark, folder, "activity_stream").select(F.col("value").alias("line"))
-    per_file = bounded_records_per_file(values, max_bytes)
     if streaming:
+        session.configure(spark)
         stream = SRC.read_file_stream(spark, table_path(folder, "activity_stream") + "*",
                                       table_schema(spark, folder, "activity_stream"), start=SRC.EARLIEST)
         rows = R.drop_blank(stream.select("value")).select(F.col("value").alias("line"))
-        q = runner.start_file_sink(rows, out + "/data", out + "/_checkpoints/data", fmt="text",
-                                   trigger=trigger or runner.AVAILABLE_NOW, max_records_per_file=per_file)
+        q = runner.start_file_sink(with_part_number(rows, max_bytes), out + "/data", out + "/_checkpoints/data", fmt="text",
+                                   partition_by=["part"], trigger=trigger or runner.AVAILABLE_NOW)
         runner.run_until_done(q)
     else:
-        K.write_lines(values, out + "/data", max_records_per_file=per_file)
+        values = _values(spark, folder, "activity_stream").select(F.col("value").alias("line"))
+        K.write_lines(with_part_number(values, max_bytes), out + "/data", partition_by=["part"])
     return part_file_report(spark, out + "/data")
 
 
