@@ -79,6 +79,44 @@ def test_repeated_passages_are_found_and_cut(spark):
     assert chunk_dedup.repeated_passages(docs.limit(0)).count() == 0
 
 
+def repeated_bytes(rows: list[tuple[int, str]], size: int) -> dict[int, set[int]]:
+    """By brute force: the bytes of each text in windows that an earlier text holds too."""
+    seen, out = set(), {}
+    for i, text in sorted(rows):
+        data = text.encode()
+        windows = [data[a:a + size] for a in range(len(data) - size + 1)]
+        out[i] = {b for a, w in enumerate(windows) if w in seen for b in range(a, a + size)}
+        out[i] = {b for b in out[i] if whole_character(data, b) <= out[i]}
+        seen.update(windows)
+    return out
+
+
+def whole_character(data: bytes, at: int) -> set[int]:
+    first, last = at, at + 1
+    while data[first] & 0xC0 == 0x80:
+        first -= 1
+    while last < len(data) and data[last] & 0xC0 == 0x80:
+        last += 1
+    return set(range(first, last))
+
+
+def test_repeated_passages_match_brute_force_to_the_byte(spark):
+    rng, rows = np.random.default_rng(12), []
+    passages = [invented_text(rng, "bb", int(rng.integers(14, 60))) for _ in range(40)]
+    passages += ["kalo " * 50, "one phrase said over and over, longer than others are, " * 6, "日本語" * 30, "x" * 300]
+    for i in range(240):  # parts of passages too, so that the first holder of a part may not hold the whole
+        whole = passages[i % len(passages)]
+        a = int(rng.integers(0, 40)) if i % 3 == 0 else 0
+        rows.append((i, f"{invented_text(rng, 'cc', 20)} {i}<{whole[a:]}>{i} {invented_text(rng, 'aa', 20)}"))
+    found = chunk_dedup.repeated_passages(spark.createDataFrame(rows, "doc_id BIGINT, text STRING")).collect()
+    cut = {i: set() for i, _ in rows}
+    for r in found:
+        if r.repeated:
+            cut[r.doc_id].update(range(r.start, r.start + r.length))
+    assert cut == repeated_bytes(rows, chunk_dedup.MIN_PASSAGE)
+    assert all(r.first_doc_id < r.doc_id if r.repeated else r.first_doc_id == r.doc_id for r in found)
+
+
 def test_mix_reaches_the_targets_of_overlapping_sources(spark):
     rng = np.random.default_rng(9)
     rows = [(i, [["a"], ["b"], ["a", "b"], [None]][i % 4], int(rng.integers(0, 50))) for i in range(4000)]

@@ -1,12 +1,14 @@
-"""Finding and removing passages that repeat across documents, by content-defined chunking.
+"""Finding and removing passages that repeat across documents, to the byte.
 
-A gear rolling hash over the last ``WINDOW`` bytes decides where chunks end, so the same passage gives the same
-chunks in every document, whatever was inserted before it. Chunks are compared by digest over the whole corpus:
-the first document that holds a chunk keeps it, later ones repeat it. Repeated chunks that touch form a passage;
-passages shorter than ``MIN_PASSAGE`` bytes are chance and stay.
+A passage repeats where ``min_passage`` bytes in a row (a window) stand at another place too. Windows are compared over
+the whole corpus without a row for each: the smallest hash of the short byte ranges in a window is its key, so equal
+windows have equal keys, and neighbours mostly share theirs. Neighbours with one key form a stretch. Stretches whose key
+occurs once hold nothing that repeats, equal stretches repeat as a whole, and only where stretches with one key differ,
+as at the ends of a passage, is every window looked up.
 
-Counting digests is summed up in each task before it is shuffled, so a line in a third of all documents is one row
-per task. No task ever holds all places of a chunk.
+The first place of a window keeps it, later ones repeat it. A phrase said over and over is one place, not many, if it is
+shorter than a window. Counts are summed up in each task before they are shuffled, and no task ever holds all places
+of a window.
 """
 
 from __future__ import annotations
@@ -15,93 +17,154 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vigilog import session
 from vigilog.llm import encoding, storage, text_hash
 
-WINDOW = 16
-# A chunk ends where the top bits of the hash are zero: once in 32 bytes on average.
-CHUNK_BITS = 5
-# No chunk ends this close after another possible end.
-MIN_GAP = 8
 MIN_PASSAGE = 80
 SLICE_BYTES = 1 << 20
 
-_GEAR = np.random.default_rng(11).integers(0, 1 << 16, 256, dtype=np.uint16)
 
-
-def chunk_ends(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Byte places where chunks end, the ends of all texts among them; never inside a character."""
-    h = _GEAR[data]
-    width = 1
-    while width < WINDOW:  # the hash of 2w bytes from two hashes of w bytes
-        longer = h.copy()
-        longer[width:] += h[:-width] << np.uint16(width)
-        h, width = longer, 2 * width
-    place = np.flatnonzero(h < 1 << (16 - CHUNK_BITS)) + 1
-    text = np.searchsorted(offsets, place, side="left") - 1
-    place = place[(place - offsets[text] >= WINDOW) & (place < offsets[text + 1])]
-    place = place[(data[place] & 0xC0) != 0x80]
-    place = place[np.diff(place, prepend=-MIN_GAP) >= MIN_GAP]
-    return np.union1d(place, offsets[1:][np.diff(offsets) > 0])
-
-
-def chunks(docs: DataFrame) -> DataFrame:
-    """``digest, doc_id, start, length`` (in UTF-8 bytes) of every chunk of ``(doc_id, text)``.
-
-    The digest also covers the ``WINDOW`` bytes before the chunk, so short chunks aren't equal by chance.
-    """
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _smallest(values: np.ndarray, width: int) -> np.ndarray:
+    """The smallest of each value and the ``width - 1`` after it."""
+    done = 1
+    while done < width:
+        step = min(done, width - done)
+        values, done = np.minimum(values[:-step], values[step:]), done + step
+    return values
+
+
+def stretches(hashes: text_hash.RangeHashes, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Key, start and end of every stretch of windows of ``size`` bytes; shorter texts have none."""
+    windows = encoding.spread(offsets[:-1], np.maximum(np.diff(offsets) - size + 1, 0))
+    if len(windows) == 0:
+        return np.zeros(0, np.uint64), windows, windows
+    short = max(1, size * 2 // 5)
+    begins = np.arange(offsets[-1] - short + 1)
+    keys = _smallest(hashes.of(begins, begins + short), size - short + 1)[windows]
+    first = np.flatnonzero(np.concatenate(([True], (keys[1:] != keys[:-1]) | (np.diff(windows) > 1))))
+    return keys[first], windows[first], windows[np.append(first[1:], len(windows)) - 1] + size
+
+
+def _origins(hashes: text_hash.RangeHashes, keys: np.ndarray, text: np.ndarray, starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
+    """Where the phrase that a stretch says again began; mostly the stretch's own start."""
+    order = np.argsort(keys, kind="stable")
+    a, b = order[:-1], order[1:]
+    heads, tails = hashes.of(starts, starts + size), hashes.of(ends - size, ends)
+    again = (text[a] == text[b]) & ((heads[a] == heads[b]) & (starts[b] - starts[a] < size) | (tails[a] == tails[b]) & (ends[b] - ends[a] < size))
+    begun = np.maximum.accumulate(np.where(np.concatenate(([False], again)), 0, np.arange(len(order))))
+    out = np.empty_like(starts)
+    out[order] = starts[order[begun]]
+    return out
+
+
+def _cut_characters(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> dict[str, pa.Array]:
+    """How many bytes at the ``head`` and ``tail`` of byte ranges belong to characters that the range cuts."""
+    inside = np.append((data & 0xC0) == 0x80, False)
+    head, tail = np.zeros(len(starts), np.int32), np.zeros(len(starts), np.int32)
+    for _ in range(3):
+        head += inside[starts + head]
+        tail += inside[ends - tail]
+    return {"head": pa.array(head), "tail": pa.array(tail)}
+
+
+def _rows(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("bigint"), "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
+
+
+def _all_stretches(docs: DataFrame, size: int, only_keys: bool) -> DataFrame:
+    """``key`` of every stretch, with ``digest, doc_id, origin, start, stop, head, tail`` unless only keys are wanted."""
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             offsets, data = encoding.text_buffers(batch.column("text"))
             for a, b in encoding.slices(offsets, SLICE_BYTES):
                 own, part = offsets[a:b + 1] - offsets[a], data[offsets[a]:offsets[b]]
-                ends = chunk_ends(part, own)
-                text = np.searchsorted(own, ends, side="left") - 1
-                starts = np.maximum(np.concatenate(([0], ends[:-1])), own[text])
-                seen = np.maximum(starts - WINDOW, own[text])
-                digests = text_hash.RangeHashes(part).of(seen, ends)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(digests.view(np.int64)), batch.column("doc_id").slice(a, b - a).take(pa.array(text)),
-                     pa.array((starts - own[text]).astype(np.int32)), pa.array((ends - starts).astype(np.int32))],
-                    ["digest", "doc_id", "start", "length"])
-
-    session.ship_package(docs.sparkSession)
-    rows = docs.select(F.col("doc_id").cast("bigint"), "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
-    return rows.mapInArrow(cut, "digest BIGINT, doc_id BIGINT, start INT, length INT")
+                hashes = text_hash.RangeHashes(part)
+                keys, starts, ends = stretches(hashes, own, size)
+                columns = {"key": pa.array(keys.view(np.int64))}
+                if not only_keys:
+                    text = np.searchsorted(own, starts, side="right") - 1
+                    columns |= {"digest": pa.array(hashes.of(starts, ends).view(np.int64)),
+                                "doc_id": batch.column("doc_id").slice(a, b - a).take(pa.array(text))}
+                    places = {"origin": _origins(hashes, keys, text, starts, ends, size), "start": starts, "stop": ends}
+                    columns |= {name: pa.array((at - own[text]).astype(np.int32)) for name, at in places.items()}
+                    columns |= _cut_characters(part, starts, ends)
+                yield pa.RecordBatch.from_pydict(columns)
+
+    more = "" if only_keys else ", digest BIGINT, doc_id BIGINT, origin INT, start INT, stop INT, head INT, tail INT"
+    return _rows(docs).mapInArrow(scan, f"key BIGINT{more}")
+
+
+def _windows(docs: DataFrame, places: DataFrame, size: int) -> DataFrame:
+    """``window, doc_id, origin, start, stop, head, tail, several`` of every window in the stretches ``places``."""
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            offsets, data = encoding.text_buffers(batch.column("text"))
+            for a, b in encoding.slices(offsets, SLICE_BYTES):
+                own, part = offsets[a:b + 1] - offsets[a], data[offsets[a]:offsets[b]]
+                hashes, listed = text_hash.RangeHashes(part), batch.column("places").slice(a, b - a)
+                text = np.repeat(np.arange(b - a), np.diff(listed.offsets.to_numpy()))
+                digest, origin, start, stop, several = (c.to_numpy(zero_copy_only=False) for c in listed.flatten().flatten())
+                # Rows that share a doc_id get the places of all of them.
+                fits = np.flatnonzero(own[text] + stop <= own[text + 1])
+                fits = fits[hashes.of(own[text[fits]] + start[fits], own[text[fits]] + stop[fits]).view(np.int64) == digest[fits]]
+                count = stop[fits].astype(np.int64) - start[fits] - size + 1
+                which = np.repeat(fits, count)
+                begins = encoding.spread(own[text[fits]] + start[fits], count)
+                base = own[text[which]]
+                yield pa.RecordBatch.from_pydict({
+                    "window": pa.array(hashes.of(begins, begins + size).view(np.int64)),
+                    "doc_id": batch.column("doc_id").slice(a, b - a).take(pa.array(text[which])), "origin": pa.array(origin[which]),
+                    "start": pa.array((begins - base).astype(np.int32)), "stop": pa.array((begins - base + size).astype(np.int32)),
+                    **_cut_characters(part, begins, begins + size), "several": pa.array(several[which])})
+
+    listed = places.groupBy("doc_id").agg(F.collect_set(F.struct("digest", "origin", "start", "stop", "several")).alias("places"))
+    return _rows(docs).join(listed.hint("merge"), "doc_id").select("doc_id", "text", "places").mapInArrow(
+        scan, "window BIGINT, doc_id BIGINT, origin INT, start INT, stop INT, head INT, tail INT, several BOOLEAN")
+
+
+def _holders(places: DataFrame, by: str) -> DataFrame:
+    """``places`` with the first place of everything alike in ``by``, and whether there are several."""
+    place = F.struct("doc_id", "origin")
+    several = F.min(place) != F.max(place)
+    if "several" in places.columns:
+        several = several | F.max("several")
+    found = places.groupBy(by).agg(F.min(place).alias("first"), several.alias("several"))
+    return places.drop("several").join(found, by)
 
 
 def repeated_passages(docs: DataFrame, min_passage: int = MIN_PASSAGE) -> DataFrame:
     """Passages of ``(doc_id, text)`` that more than one place in the corpus holds.
 
-    Returns ``doc_id, start, length`` (UTF-8 bytes), ``repeated`` (false for the place that keeps the passage: the
-    smallest doc_id and start) and ``first_doc_id`` (who keeps its first chunk). Rows without an id or text
-    take no part; rows alike in both count as one. An empty table gives an empty result.
+    Returns ``doc_id, start, length`` (UTF-8 bytes, whole characters), ``repeated`` (false for the place that keeps
+    the passage: the smallest doc_id and start) and ``first_doc_id`` (who keeps its beginning). Bytes that also belong
+    to a repeated passage aren't kept, and fewer than ``min_passage`` left beside one aren't listed as kept. Rows without
+    an id or text take no part; rows alike in both count as one. An empty table gives an empty result.
     """
-    found = chunks(docs)
-    shared = found.groupBy("digest").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "start")).alias("first"))
-    places = found.join(shared.where("n > 1").drop("n"), "digest")
-    kept = F.struct("doc_id", "start") == F.col("first")
-    place = F.struct("start", "length", (~kept).alias("repeated"), F.col("first.doc_id").alias("first_doc_id"))
-    listed = places.groupBy("doc_id").agg(F.array_sort(F.collect_set(place)).alias("chunks"))
-    # Chunks that touch and are alike in ``repeated`` make one passage, from one that opens it to one that closes it.
-    ends = listed.select("doc_id", F.filter("chunks", lambda c, i: (i == 0) | ~_touch(_chunk(i - 1), c)).alias("opening"),
-                         F.filter("chunks", lambda c, i: (i == F.size("chunks") - 1) | ~_touch(c, _chunk(i + 1))).alias("closing"))
-    passage = ends.select("doc_id", F.explode(F.arrays_zip("opening", "closing")).alias("p")).select(
-        "doc_id", "p.opening.start", (F.col("p.closing.start") + F.col("p.closing.length") - F.col("p.opening.start")).alias("length"),
-        "p.opening.repeated", "p.opening.first_doc_id")
-    return passage.where(F.col("length") >= min_passage)
-
-
-def _chunk(i: Column) -> Column:
-    return F.get("chunks", i)
-
-
-def _touch(chunk: Column, following: Column) -> Column:
-    """Whether one chunk goes on where the other ends, as part of the same passage."""
-    return F.coalesce((chunk["start"] + chunk["length"] == following["start"]) & (chunk["repeated"] == following["repeated"]), F.lit(False))
+    session.ship_package(docs.sparkSession)
+    shared = _all_stretches(docs, min_passage, only_keys=True).groupBy("key").count().where("count > 1")
+    places = storage.save(_all_stretches(docs, min_passage, only_keys=False).join(shared, "key", "left_semi"), "stretches")
+    differing = places.groupBy("key").agg((F.min("digest") != F.max("digest")).alias("differ"))
+    here = F.struct("doc_id", "origin") == F.col("first")
+    held = storage.save(_holders(places, "digest").join(differing, "key").withColumn("repeated", ~here), "held-stretches")
+    windows = storage.save(_windows(docs, held.where("differ AND NOT repeated"), min_passage), "windows")
+    found = held.where("repeated OR several AND NOT differ").unionByName(
+        _holders(windows, "window").where("several").withColumn("repeated", ~here), allowMissingColumns=True)
+    start, stop, again = F.col("start") + F.col("head"), F.col("stop") - F.col("tail"), F.col("repeated")
+    # Going through a document, a passage opens or closes where the ranges around a byte change their kind.
+    ends = found.select("doc_id", again.alias("repeated"), F.inline(F.array(
+        F.struct(start.alias("start"), F.lit(1).alias("step"), F.when(again, F.col("first.doc_id")).alias("first_doc_id")),
+        F.struct(stop.alias("start"), F.lit(-1).alias("step"), F.lit(None).cast("bigint").alias("first_doc_id")))))
+    steps = ends.groupBy("doc_id", "start").agg(F.sum(F.when(again, F.col("step")).otherwise(0)).alias("repeating"),
+                                                F.sum("step").alias("all"), F.min("first_doc_id").alias("first_doc_id"))
+    order = Window.partitionBy("doc_id").orderBy("start")
+    kinds = steps.withColumn("repeated", F.when(F.sum("repeating").over(order) > 0, True).when(F.sum("all").over(order) > 0, False))
+    changes = kinds.withColumn("before", F.lag("repeated").over(order)).where(~again.eqNullSafe(F.col("before")))
+    passages = changes.withColumn("length", F.lead("start").over(order) - F.col("start"))
+    return passages.where(again | ~again & (F.col("length") >= min_passage)).select(
+        "doc_id", "start", "length", "repeated", F.when(again, F.col("first_doc_id")).otherwise(F.col("doc_id")).alias("first_doc_id"))
 
 
 def without_repeats(docs: DataFrame, min_passage: int = MIN_PASSAGE) -> DataFrame:
