@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from vigilog.llm import embedding_dedup, jaccard_join, nearest_search
+from vigilog.llm import embedding_dedup, jaccard_join, nearest_search, text_hash
 
 WORDS = [a + b + c for a in "bdkmprst" for b in "aeiou" for c in ("n", "r", "sh", "ck", "m")]
 
@@ -75,6 +75,13 @@ def test_large_blocks_are_split_without_losing_links(spark, texts, monkeypatch):
     assert sorted(map(tuple, jaccard_join.similar_documents(docs, 4, 85).collect())) == linked_texts(texts, 4, 85)
 
 
+def test_shingles_with_nearly_equal_hashes_count_apart():
+    # The hashes of these two words agree in their upper 44 bits.
+    data = np.frombuffer(b"12825220 13337472", np.uint8)
+    sets, begins = text_hash.shingle_sets(data, np.array([0, len(data)]), 1)
+    assert len(sets) == 2 and begins.tolist() == [0, 2]
+
+
 def test_one_document_of_each_group_stays(spark, texts):
     rows = [(n, t) for n, (_, t) in enumerate(texts)]
     docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id BIGINT, text STRING, _row STRING").drop("_row")

@@ -12,8 +12,6 @@ _LOWER = _BYTE.copy()
 _LOWER[65:91] = _BYTE[97:123]
 _WORD = np.ones(256, bool)
 _WORD[[0x20, *range(0x09, 0x0E)]] = False
-# Sets keep 44 bits of each shingle hash; the bits above hold the number of the text.
-SET_BITS = 44
 
 _powers = {}
 
@@ -58,7 +56,7 @@ def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Every text's distinct shingles of ``size`` words, sorted, as 44-bit numbers; and where each set begins.
+    """Every text's distinct shingles of ``size`` words, sorted, as 64-bit numbers; and where each set begins.
 
     A text with fewer words has its whole word sequence as one shingle, a text without words has none.
     """
@@ -75,11 +73,11 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.n
     few = np.zeros(len(short), np.uint64)
     for k in range(size - 1):
         few += np.where(k < count[short], padded[bounds[short] + k] * factors[k + 1], np.uint64(0))
-    high = np.uint64(SET_BITS)
-    keys = np.concatenate((owner[fits], short)).astype(np.uint64) << high
-    keys |= mixed(np.concatenate((total[fits], few))) >> np.uint64(64 - SET_BITS)
-    keys.sort()
+    text = np.concatenate((owner[fits], short))
+    keys = mixed(np.concatenate((total[fits], few)))
+    order = np.lexsort((keys, text))
+    text, keys = text[order], keys[order]
     if len(keys):
-        keys = keys[np.concatenate(([True], keys[1:] != keys[:-1]))]
-    begins = np.searchsorted(keys, np.arange(len(count) + 1, dtype=np.uint64) << high)
-    return keys & np.uint64((1 << SET_BITS) - 1), begins
+        new = np.concatenate(([True], (keys[1:] != keys[:-1]) | (text[1:] != text[:-1])))
+        text, keys = text[new], keys[new]
+    return keys, np.searchsorted(text, np.arange(len(count) + 1))
