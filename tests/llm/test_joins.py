@@ -130,6 +130,12 @@ def test_near_embeddings_match_brute_force(spark, vectors):
     assert sorted(map(tuple, found.collect())) == want
 
 
+def test_near_embeddings_that_meet_by_keys_match_brute_force(spark, vectors, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "MOVE_COST", 1)  # keys have signs, as for large labels
+    assert embedding_dedup.key_shape(len(vectors) // 3, 0.93)[0] > 0
+    test_near_embeddings_match_brute_force(spark, vectors)
+
+
 def test_nearest_vectors_match_brute_force(spark, vectors, monkeypatch):
     monkeypatch.setattr(nearest_search, "BLOCK_VECTORS", 100)  # several blocks, as in a large table
     monkeypatch.setattr(nearest_search, "BLOCK_QUERIES", 10)
