@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigilog.llm import (
     best_fit,
+    bloom_scoring,
     chunk_dedup,
     embedding_dedup,
+    importance_resampling,
     jaccard_join,
     language_id,
+    merkle_manifest,
     nearest_search,
     sequence_files,
     source_mix,
@@ -108,3 +112,35 @@ def mix_documents(docs: DataFrame) -> DataFrame:
     goal = sized.sparkSession.createDataFrame([(s, sizes[s], float(targets[s])) for s in sizes],
                                               "s STRING, source_size BIGINT, target DOUBLE")
     return mixed.join(goal, mixed["source"].eqNullSafe(goal["s"])).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Prove every document against one root, and show that texts changed in passing no longer verify.
+
+    For a third of the documents, ``folded_root`` follows from a text in lower case instead of the original one.
+    """
+    def leaf(text):
+        return merkle_manifest.row_digest(*map(F.col, ("doc_id", "source", "lang", "n_chars")), text)
+
+    changed = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    received = F.when(id_remainder(3) == 0, leaf(changed)).otherwise(F.col("leaf"))
+    docs = read_table(spark, folder, "documents").withColumn("leaf", leaf(F.col("text")))
+    proven = merkle_manifest.build_manifest(docs.select("doc_id", F.col("lang").alias("part"), "leaf", received.alias("received")))
+    return proven.select(
+        "doc_id", "leaf", "subroot", "root", merkle_manifest.path_digest(F.col("path")).alias("proof_sha256"),
+        merkle_manifest.fold(F.col("received"), F.col("path")).alias("folded_root")
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Draw a tenth of the documents, those that resemble the benchmark texts first."""
+    return importance_resampling.resample(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"),
+                                          share=0.1, seed=2024)
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is by a language model; a seventh of the documents is held out of training."""
+    docs = read_table(spark, folder, "documents")
+    held_out = F.coalesce(id_remainder(7) == 2, F.lit(False))
+    scores = bloom_scoring.score_texts(docs, docs.where(~held_out))
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
