@@ -32,7 +32,7 @@ BLOCK_TEXT_BYTES = 16 << 20
 PROBES, BITS_PER_ENTRY = 5, 8
 COMMON_WORDS = 1 << 20
 # How many sightings of a word's successors weigh as much as the word counts alone.
-PRIOR = 100.0
+PRIOR = 500.0
 
 _END = np.uint64(0x5851F42D4C957F2D)
 _PAIR = np.uint64(1)  # the lowest bit tells pairs from words
