@@ -53,12 +53,17 @@ def rule_fire_counts(fields: DataFrame, rules: list[Rule] | None = None) -> Data
     return totals.select(F.inline(per_rule))
 
 
-def event_day(parsed) -> F.Column:
-    """UTC date of the object's ``@timestamp`` when it is text of the form yyyy-MM-ddTHH:mm:ss.SSSZ."""
+def event_time(parsed) -> F.Column:
+    """The object's ``@timestamp`` when it is text of the form yyyy-MM-ddTHH:mm:ss.SSSZ that names a real UTC time."""
     ts = J.field(parsed, "@timestamp")
     text = F.when(J.kind(ts) == "string", F.try_variant_get(ts, "$", "string"))
     well_formed = F.when(text.rlike(ISO_MILLIS_PATTERN), text)
-    return F.to_date(F.try_to_timestamp(well_formed, F.lit("yyyy-MM-dd'T'HH:mm:ss.SSS'Z'")))
+    return F.try_to_timestamp(well_formed, F.lit("yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"))
+
+
+def event_day(parsed) -> F.Column:
+    """UTC date of the object's :func:`event_time`."""
+    return F.to_date(event_time(parsed))
 
 
 def user_id_text(parsed) -> F.Column:

@@ -63,7 +63,7 @@ def start_feed_relay(stream: DataFrame, out: str, now: Column | None = None,
     now = F.current_timestamp() if now is None else now
     table = feed.stream_table(stream, keep=["seq_no"]).withWatermark("event_time", WATERMARK_DELAY)
     processed = F.date_trunc("millisecond", now)
-    relayed = table.select("seq_no", "message", processed.alias("processed_time"),
+    relayed = table.select("seq_no", "message", "event_time", processed.alias("processed_time"),
                            relay_line(F.col("message"), processed).alias("line"))
     return [
         runner.start_file_sink(relayed, out + "/relay", out + "/_checkpoints/relay", trigger=trigger),

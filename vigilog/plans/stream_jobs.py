@@ -31,8 +31,9 @@ ACTIVITY_COLUMNS = ["seq_no", "shard_id", "envelope", "is_failed_auth", "is_succ
                     "event_date", "line", "audit", "alert"]
 
 
-def _stream(spark: SparkSession, folder: str, table: str, start=SRC.EARLIEST, checkpoint: str | None = None,
-            time_column: str = "arrival_ts") -> DataFrame:
+def landed_stream(spark: SparkSession, folder: str, table: str, start=SRC.EARLIEST, checkpoint: str | None = None,
+                  time_column: str = "arrival_ts") -> DataFrame:
+    """A landed table as a stream."""
     session.configure(spark)
     # A glob picks up the table whether it is one file or a folder of part files.
     return SRC.read_file_stream(spark, table_path(folder, table) + "*", table_schema(spark, folder, table),
@@ -46,7 +47,7 @@ def _out(spark: SparkSession, name: str, out: str | None) -> str:
 def raw_stream_read(spark: SparkSession, folder: str, table: str = "auth_stream", out: str | None = None) -> DataFrame:
     """Read a landed record stream from its earliest record, unchanged (blank values included)."""
     out = _out(spark, "raw-read", out)
-    stream = _stream(spark, folder, table).select(*SRC.STREAM_COLUMNS)
+    stream = landed_stream(spark, folder, table).select(*SRC.STREAM_COLUMNS)
     runner.run_until_done(runner.start_file_sink(stream, out + "/data", out + "/_checkpoints/data",
                                                  trigger=runner.AVAILABLE_NOW))
     return spark.read.parquet(out + "/data")
@@ -55,7 +56,7 @@ def raw_stream_read(spark: SparkSession, folder: str, table: str = "auth_stream"
 def start_position_read(spark: SparkSession, folder: str, start=SRC.EARLIEST, out: str | None = None) -> DataFrame:
     """Read the auth record stream from ``start``: ``earliest``, ``latest`` or a UTC arrival time."""
     out = _out(spark, "start-read", out)
-    stream = _stream(spark, folder, "auth_stream", start=start, checkpoint=out + "/_checkpoints/data")
+    stream = landed_stream(spark, folder, "auth_stream", start=start, checkpoint=out + "/_checkpoints/data")
     stream = stream.select("seq_no", "shard_id", "arrival_ts")
     runner.run_until_done(runner.start_file_sink(stream, out + "/data", out + "/_checkpoints/data",
                                                  trigger=runner.AVAILABLE_NOW))
@@ -87,7 +88,7 @@ def replay_dedup(spark: SparkSession, folder: str, out: str | None = None, water
     """
     out = _out(spark, "replay-dedup", out)
     use_rocksdb_state(spark)
-    stream = _stream(spark, folder, "auth_stream").select(*SRC.STREAM_COLUMNS)
+    stream = landed_stream(spark, folder, "auth_stream").select(*SRC.STREAM_COLUMNS)
     if watermark:
         deduped = stream.withWatermark("arrival_ts", watermark).dropDuplicates(["shard_id", "seq_no", "arrival_ts"])
     else:
@@ -147,7 +148,7 @@ def risk_enrichment_job(spark: SparkSession, folder: str, now: Column | None = N
                         out: str | None = None, start=SRC.EARLIEST) -> DataFrame:
     """Stream auth records, drop blanks, score objects, wrap bad records, write JSON lines per day."""
     out = _out(spark, "risk-job", out)
-    stream = _stream(spark, folder, "auth_stream", start=start, checkpoint=out + "/_checkpoints/records")
+    stream = landed_stream(spark, folder, "auth_stream", start=start, checkpoint=out + "/_checkpoints/records")
     runner.run_until_done(start_risk_job(spark, stream, out, now, host, runner.AVAILABLE_NOW))
     runner.run_until_done(start_line_files(spark, out + "/records", RISK_SCHEMA, out + "/lines",
                                            out + "/_checkpoints/lines", DAY_COLS, trigger=runner.AVAILABLE_NOW))
@@ -230,7 +231,7 @@ def activity_enrichment_job(spark: SparkSession, folder: str, now: Column | None
     (``out/alerts/bucket=``) are derived from the committed records, so each value is parsed once.
     """
     out = _out(spark, "activity-job", out)
-    stream = _stream(spark, folder, "activity_stream", start=start, checkpoint=out + "/_checkpoints/records")
+    stream = landed_stream(spark, folder, "activity_stream", start=start, checkpoint=out + "/_checkpoints/records")
     runner.run_until_done(start_activity_job(spark, stream, out, now, runner.AVAILABLE_NOW))
     runner.run_until_done(*start_activity_outputs(spark, out, runner.AVAILABLE_NOW))
     return spark.read.schema(ACTIVITY_SCHEMA).parquet(out + "/records").drop("audit", "alert")
@@ -265,7 +266,7 @@ def topic_archive_job(spark: SparkSession, folder: str, topic: str = "olb.activi
     Reads the landed broker messages as a stream from the earliest offset; see :func:`start_topic_archive`.
     """
     out = _out(spark, "topic-archive", out)
-    messages = _stream(spark, folder, "broker_messages", time_column="timestamp")
+    messages = landed_stream(spark, folder, "broker_messages", time_column="timestamp")
     runner.run_until_done(*start_topic_archive(messages, out, topic, now, echo, runner.AVAILABLE_NOW))
     schema = "topic STRING, partition INT, offset BIGINT, line STRING, bucket STRING"
     return spark.read.schema(schema).parquet(out + "/records")
@@ -287,7 +288,7 @@ def topic_tap_job(spark: SparkSession, folder: str, topic: str = "olb.activity.l
                   label: str | None = None, out: str | None = None, echo: bool = True) -> DataFrame:
     """Tap a topic: prefix each message value and print it (``label> `` first when a label is given)."""
     out = _out(spark, "topic-tap", out)
-    messages = _stream(spark, folder, "broker_messages", time_column="timestamp")
+    messages = landed_stream(spark, folder, "broker_messages", time_column="timestamp")
     runner.run_until_done(*start_topic_tap(messages, out, topic, prefix, label, echo, runner.AVAILABLE_NOW))
     return spark.read.schema("topic STRING, partition INT, offset BIGINT, line STRING, console STRING").parquet(
         out + "/records")
@@ -296,7 +297,7 @@ def topic_tap_job(spark: SparkSession, folder: str, topic: str = "olb.activity.l
 def topic_value_read(spark: SparkSession, folder: str, topic: str = "olb.activity.logs", out: str | None = None) -> DataFrame:
     """Read one topic's messages as a stream from the earliest offset, values decoded as UTF-8."""
     out = _out(spark, "topic-read", out)
-    messages = _stream(spark, folder, "broker_messages", time_column="timestamp")
+    messages = landed_stream(spark, folder, "broker_messages", time_column="timestamp")
     rows = SRC.topic_values(messages, topic)
     runner.run_until_done(runner.start_file_sink(rows, out + "/data", out + "/_checkpoints/data",
                                                  trigger=runner.AVAILABLE_NOW))
