@@ -27,8 +27,8 @@ from pyspark.sql import functions as F
 from vigilog import session
 from vigilog.llm import encoding, storage, text_hash
 
-SLICE_BYTES = 1 << 22
-BLOCK_TEXT_BYTES = 16 << 20
+SLICE_BYTES = 1 << 21
+BLOCK_TEXT_BYTES = 8 << 20
 PROBES, BITS_PER_ENTRY = 5, 8
 COMMON_WORDS = 1 << 20
 # How many sightings of a word's successors weigh as much as the word counts alone.
