@@ -44,6 +44,25 @@ def test_audit_line_of_documented_sample(spark):
     assert out.audit == "PROCESSED | account=N/A auth=FAILED ip=N/A path=/olb/payment/neft.do failed=True suspicious=True"
 
 
+# Addresses made up for the test, and how the audit line shows them.
+PRINTED = [
+    ('"client_ip": {"a": 1}, "client_ip": {"b": [2, null]}', "{'b': [2, None]}"),
+    ('"client_ip": "x", "client_ip": [1, 2]', "[1, 2]"),
+    ('"client_ip": [1, 2], "client_ip": "x"', "x"),
+    ('"client_ip": [1.0, NaN, -Infinity, "NaN", 2.50, 1E5]', "[1.0, nan, -inf, 'NaN', 2.5, 100000.0]"),
+    ('"client_ip": {"z": "it\'s", "a": {"k": []}, "é": true}', """{'z': "it's", 'a': {'k': []}, 'é': True}"""),
+    ('"other": {"client_ip": 3}, "client_ip": NaN', "nan"),
+    ('"client_ip": []', "[]"),
+]
+
+
+def test_containers_in_audit_lines(spark):
+    session.configure(spark)
+    rows = A.enrich(_rows(spark, ["{" + members + "}" for members, _ in PRINTED])).collect()
+    shown = {r.seq_no: r.audit.partition(" ip=")[2].rpartition(" path=")[0] for r in rows}
+    assert [shown[i] for i in range(len(PRINTED))] == [text for _, text in PRINTED]
+
+
 # Values made up for the test: blank, malformed, non-objects, wrong types, NaN, trailing text, repeated keys.
 ODD = ["", "  \t", "{bad", "42", '"x"', "[1]", "null", '{"auth_status":null}', '{"auth_status":5}',
        '{"Timestamp":123}', '{"Timestamp":0}', '{"Timestamp":true}', '{"Timestamp":false}', '{"Timestamp":{}}',

@@ -76,7 +76,7 @@ def test_late_rows_by_hour(spark, small_dir):
 
 def test_select_all_and_relay(spark, tiny_dir):
     table = feed_jobs.json_stream_table(spark, tiny_dir)
-    selected = feed_jobs.stream_table_select_all(spark, tiny_dir)
+    selected = feed_jobs.stream_table_select_all(spark, tiny_dir, start="earliest")
     assert sorted(map(tuple, selected.collect())) == sorted(map(tuple, table.collect()))
     now = F.lit("2025-01-08 02:06:19.120").cast("timestamp")
     relayed = feed_jobs.feed_relay_job(spark, tiny_dir, now=now).collect()

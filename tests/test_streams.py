@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from vigilog import session
 from vigilog.operators import risk
-from vigilog.plans import file_writes, stream_jobs
+from vigilog.plans import feed_jobs, file_writes, stream_jobs
 from vigilog.sinks import files as K
 from vigilog.sources import streams as SRC
 from vigilog.streaming import runner
@@ -24,7 +24,7 @@ def _run_dir(spark, name):
 
 
 def test_risk_job_matches_batch_enrichment(spark, tiny_dir):
-    out = stream_jobs.risk_enrichment_job(spark, tiny_dir, now=now(), host="h")
+    out = stream_jobs.risk_enrichment_job(spark, tiny_dir, now=now(), host="h", start=SRC.EARLIEST)
     got = sorted((r.seq_no, r.shard_id, r.processing_error, r.riskScore, r.line, r.year, r.month, r.day)
                  for r in out.collect())
     session.configure(spark)
@@ -68,6 +68,11 @@ def test_start_positions(spark, tiny_dir):
     assert later.count() == want
 
 
+def test_enrichment_jobs_start_at_the_latest_record(spark, tiny_dir):
+    for job in (stream_jobs.risk_enrichment_job, stream_jobs.activity_enrichment_job, feed_jobs.stream_table_select_all):
+        assert job(spark, tiny_dir).isEmpty()
+
+
 def test_replay_dedup_keeps_one_row_per_key(spark, odd_dir):
     out = stream_jobs.replay_dedup(spark, odd_dir)
     table = spark.read.parquet(f"{odd_dir}/auth_stream.parquet")
@@ -122,7 +127,7 @@ def test_topic_jobs_decode_and_prefix(spark, odd_dir):
 
 def test_activity_job_writes_lines_logs_and_records(spark, tiny_dir):
     out = session.run_dir(spark, "activity-test")
-    records = stream_jobs.activity_enrichment_job(spark, tiny_dir, now=now(), out=out)
+    records = stream_jobs.activity_enrichment_job(spark, tiny_dir, start=SRC.EARLIEST, now=now(), out=out)
     lines = K.read_lines(spark, out + "/lines", ["bucket"])
     assert lines.count() == records.count()
     assert {r.bucket for r in records.select("bucket").distinct().collect()} == {"2025-01-08--02"}
@@ -153,7 +158,7 @@ def test_backfill_replaces_only_its_day(spark, tiny_dir):
 
 
 def test_activity_job_matches_batch_enrichment(spark, tiny_dir):
-    records = stream_jobs.activity_enrichment_job(spark, tiny_dir, now=now())
+    records = stream_jobs.activity_enrichment_job(spark, tiny_dir, start=SRC.EARLIEST, now=now())
     got = sorted((r.seq_no, r.envelope, r.is_failed_auth, r.is_suspicious, r.event_date) for r in records.collect())
     session.configure(spark)
     from vigilog.operators import activity as A

@@ -239,7 +239,7 @@ def python_text(v: Column, absent: str | None, k: Column | None, value: Column,
         .when(k == "boolean", F.when(f.s == "true", F.lit("True")).otherwise(F.lit("False")))
         .when(k == "integer", f.s)
         .when(k == "fraction", python_float_text(f.d))
-        .otherwise(python_container_text(value, key, f.s))
+        .otherwise(python_container_text(value, key))
     )
 
 
@@ -269,14 +269,22 @@ _TOKENS = r'("(?:[^"\\]|\\.)*"|[,:\[\]{}]|[^",:\[\]{}\s]+)'
 _PYTHON_TOKENS = {",": ", ", ":": ": ", "true": "True", "false": "False", "null": "None"}
 
 
-def python_container_text(value: Column, key: str, parsed: Column) -> Column:
-    """Python's ``str()`` of the list or dict under ``key`` of the JSON text ``value``.
+# Constants that only Python's reader allows, as they are printed.
+_PYTHON_CONSTANTS = {"NaN": "nan", "Infinity": "inf", "-Infinity": "-inf"}
+_CONSTANT_MARK = "\\u0000"
 
-    The tokens come from ``value``, which keeps the order of keys; ``parsed``, the container's own JSON text, steps
-    in where ``value`` holds ``NaN`` or an infinity. Control characters other than tabs and line ends stay as they are.
+
+def python_container_text(value: Column, key: str) -> Column:
+    """Python's ``str()`` of the last list or dict under ``key`` of the JSON object ``value``.
+
+    Spark's reader finds the member and keeps the order of its keys; constants such as ``NaN`` pass through it as marked
+    strings. Control characters other than tabs and line ends stay as they are, and so do keys that a nested dict repeats.
     """
-    source = F.coalesce(F.get_json_object(value, f"$['{key}']"), parsed)
-    return F.array_join(F.transform(F.regexp_extract_all(source, F.lit(_TOKENS), F.lit(1)), _python_token), "")
+    tokens = F.regexp_extract_all(value, F.lit(_TOKENS), F.lit(1))
+    marked = F.transform(tokens, lambda t: F.when(
+        t.isin(*_PYTHON_CONSTANTS), F.concat(F.lit(f'"{_CONSTANT_MARK}'), t, F.lit('"'))).otherwise(t))
+    member = F.from_json(F.array_join(marked, ""), f"struct<`{key}`: string>")[key]
+    return F.array_join(F.transform(F.regexp_extract_all(member, F.lit(_TOKENS), F.lit(1)), _python_token), "")
 
 
 def _python_token(token: Column) -> Column:
@@ -285,8 +293,9 @@ def _python_token(token: Column) -> Column:
         text = F.replace(text, F.lit(char), F.lit(escape))
     quoted = F.when(text.contains("'") & ~text.contains('"'), F.concat(F.lit('"'), text, F.lit('"'))).otherwise(
         F.concat(F.lit("'"), F.replace(text, F.lit("'"), F.lit("\\'")), F.lit("'")))
-    printed = F.when(token.startswith('"'), quoted)
-    for json_token, python_token in _PYTHON_TOKENS.items():
+    printed = F.when(token.startswith('"') & ~token.startswith(f'"{_CONSTANT_MARK}'), quoted)
+    constants = {f'"{_CONSTANT_MARK}{name}"': text for name, text in _PYTHON_CONSTANTS.items()}
+    for json_token, python_token in (_PYTHON_TOKENS | constants).items():
         printed = printed.when(token == json_token, F.lit(python_token))
     return printed.when(token.rlike(r"^(-?[0-9]+|[\[\]{}])$"), token).otherwise(python_float_text(token.try_cast("double")))
 

@@ -36,7 +36,7 @@ def json_stream_table(spark: SparkSession, folder: str) -> DataFrame:
     return feed.register_stream_table(spark, _feed(spark, folder), keep=["seq_no"])
 
 
-def stream_table_select_all(spark: SparkSession, folder: str, start=SRC.EARLIEST, out: str | None = None) -> DataFrame:
+def stream_table_select_all(spark: SparkSession, folder: str, start=SRC.STREAM_TABLE_START, out: str | None = None) -> DataFrame:
     """The continuous ``SELECT * FROM input_table`` over the feed stream, in append mode; late rows kept."""
     out = out or session.run_dir(spark, "select-all")
     stream = _feed_stream(spark, folder, start, out + "/_checkpoints/data")

@@ -145,7 +145,7 @@ def read_risk_records(spark: SparkSession, out: str) -> DataFrame:
 
 
 def risk_enrichment_job(spark: SparkSession, folder: str, now: Column | None = None, host: str = "spark",
-                        out: str | None = None, start=SRC.EARLIEST) -> DataFrame:
+                        out: str | None = None, start=SRC.ENRICHMENT_JOB_START) -> DataFrame:
     """Stream auth records, drop blanks, score objects, wrap bad records, write JSON lines per day."""
     out = _out(spark, "risk-job", out)
     stream = landed_stream(spark, folder, "auth_stream", start=start, checkpoint=out + "/_checkpoints/records")
@@ -223,7 +223,7 @@ def start_activity_outputs(spark: SparkSession, out: str, trigger: dict | None =
 
 
 def activity_enrichment_job(spark: SparkSession, folder: str, now: Column | None = None, out: str | None = None,
-                            start=SRC.EARLIEST) -> DataFrame:
+                            start=SRC.ENRICHMENT_JOB_START) -> DataFrame:
     """Stream activity records, drop invalid JSON, flag, log and alert, write JSON lines per hour bucket.
 
     The typed records (flags, JSON line, audit and alert lines) go to ``out/records/bucket=``; the JSON lines

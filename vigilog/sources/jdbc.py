@@ -25,7 +25,7 @@ def id_bounds(spark: SparkSession, url: str, table: str, column: str = "id",
     """``(min, max)`` of the partition column, computed by the database."""
     q = f"(SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {table}) bounds"
     row = _reader(spark, url, properties).option("dbtable", q).load().first()
-    return (int(row["LO"] if "LO" in row else row["lo"] or 0), int(row["HI"] if "HI" in row else row["hi"] or 0))
+    return int(row[0] or 0), int(row[1] or 0)  # an empty table has no bounds
 
 
 def jdbc_scan(spark: SparkSession, url: str, table: str, column: str = "id", lower: int | None = None,
@@ -40,11 +40,10 @@ def jdbc_scan(spark: SparkSession, url: str, table: str, column: str = "id", low
     return reader.load().select(*[F.col(f.split()[0]) for f in schema.split(",")])
 
 
-def jdbc_preview(df: DataFrame, n: int = 5) -> tuple[DataFrame | None, str]:
-    """Any ``n`` rows of a JDBC table (no order), and a status line: success or the connection failure."""
+def jdbc_preview(spark: SparkSession, url: str, table: str, n: int = 5,
+                 properties: dict[str, str] | None = None) -> tuple[DataFrame | None, str]:
+    """Connect to a table and take any ``n`` rows of it (no order), with a status: connected, or why that failed."""
     try:
-        preview = df.limit(n)
-        preview.schema
-        return preview, "connected"
+        return _reader(spark, url, properties).option("dbtable", table).load().limit(n), "connected"
     except Exception as exc:
         return None, f"connection failed: {exc}"
