@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import itertools
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -130,6 +132,28 @@ def test_mix_reaches_the_targets_of_overlapping_sources(spark):
     assert source_mix.mix_sources(docs.limit(0), targets).count() == 0
 
 
+def test_large_documents_leave_room_for_small_ones(spark):
+    # Sizes made up for the test: in every source a few documents are as large as its whole target.
+    rng = np.random.default_rng(10)
+    rows = [(i, [f"s{i % 7}"], int(rng.choice([9000, 4000, 300, 40, 3], p=[.02, .03, .15, .4, .4]))) for i in range(2800)]
+    targets = {f"s{i}": 5000 + 1000 * i for i in range(7)}
+    docs = spark.createDataFrame(rows, "doc_id BIGINT, sources ARRAY<STRING>, size BIGINT")
+    sums = dict(source_mix.mix_sources(docs, targets).groupBy(F.col("sources")[0]).agg(F.sum("taken")).collect())
+    assert all(sums[s] == pytest.approx(t, rel=0.01) for s, t in targets.items())
+
+
+def test_flow_reaches_the_cheapest_enumerated_mix():
+    sizes, targets, repeats = {("a",): 2, ("b",): 3, ("a", "b"): 2}, {"a": 5, "b": 4}, 2
+    cost = lambda taken: sum(max(0, taken[p] - n) for p, n in sizes.items())
+    amounts = source_mix.pattern_amounts(sizes, targets, repeats)
+    options = []  # words of each pattern, and how many of the shared ones go to the first source
+    for a, b, both in itertools.product(*[range(n * repeats + 1) for n in sizes.values()]):
+        if any(a + x <= targets["a"] and b + both - x <= targets["b"] for x in range(both + 1)):
+            options.append({("a",): a, ("b",): b, ("a", "b"): both})
+    most = max(sum(o.values()) for o in options)
+    assert sum(amounts.values()) == most and cost(amounts) == min(cost(o) for o in options if sum(o.values()) == most)
+
+
 def test_repeats_cost_more_than_first_uses():
     # All of both patterns is used once before anything is repeated.
     amounts = source_mix.pattern_amounts({("a",): 100, ("a", "b"): 100}, {"a": 150, "b": 60}, repeats=2)

@@ -2,21 +2,24 @@
 
 Documents are summed up by membership pattern (the set of sources that hold them). Each pattern supplies its words
 once at no cost and again at rising cost; each source asks for its target. The cheapest flow says how many words
-of each pattern the mix takes. Within a pattern, whole documents are then chosen in a seeded order until that
-amount is reached, so repeated runs agree.
+of each pattern the mix takes. Within a pattern, whole documents are then chosen in a seeded order as long as they fit,
+so repeated runs agree. What is left of the amount goes to later documents that fit it, round by round.
 
-Only one row per pattern reaches the driver. The seeded order is summed up in ``ORDER_BUCKETS`` ranges, so no task
-sees all documents of a pattern, however many it has.
+A round's choice is one limit of size and one place in the order for each pattern; only these reach the driver. The order
+is summed up in ``2 ** ORDER_BITS`` ranges, so no task sees all documents of a pattern, however many it has.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-ORDER_BUCKETS = 4096
+ORDER_BITS = 12
+# Rounds of filling what is left, and the share of a pattern's amount that may stay open.
+FILL_ROUNDS, OPEN_SHARE = 12, 0.002
+_LAST = (1 << 63) - 1
 
 
 class FlowNetwork:
@@ -76,29 +79,70 @@ def pattern_amounts(sizes: dict[tuple, int], targets: dict, repeats: int) -> dic
     return {p: sum(map(flow.sent, edges)) for p, edges in supply.items()}
 
 
+def _picked() -> Column:
+    return F.exists("picks", lambda p: (F.col("size") <= p["size"]) & (F.col("place") <= p["place"]))
+
+
+def _with_picks(rows: DataFrame, patterns: dict[tuple, dict]) -> DataFrame:
+    """Add each pattern's ``whole``, ``left`` and ``picks``; rows of other patterns go."""
+    table = [(list(p), v["whole"], v["left"], v["picks"]) for p, v in patterns.items()]
+    schema = "pattern ARRAY<STRING>, whole BIGINT, left BIGINT, picks ARRAY<STRUCT<size: BIGINT, place: BIGINT>>"
+    return rows.join(F.broadcast(rows.sparkSession.createDataFrame(table, schema)), "pattern")
+
+
+def _fill(rows: DataFrame, patterns: dict[tuple, dict]) -> None:
+    """One round: in the order of ``place``, pick documents that fit what is ``left`` until the next one would not."""
+    fitting = _with_picks(rows, patterns).where(~_picked() & (F.col("size") <= F.col("left")))
+    bucket = F.shiftright("place", 64 - ORDER_BITS).alias("bucket")
+    sums = fitting.groupBy("pattern", "left", bucket).agg(F.sum("size").alias("sum"))
+    upto = F.sum("sum").over(Window.partitionBy("pattern").orderBy("bucket"))
+    full = sums.withColumn("before", upto - F.col("sum")).where(F.col("before") + F.col("sum") > F.col("left"))
+    full = full.groupBy(F.col("pattern").alias("p")).agg(F.min(F.struct("bucket", "before")).alias("full"))
+    inside = fitting.join(F.broadcast(full), (F.col("pattern") == F.col("p")) & (bucket == F.col("full.bucket")))
+    reached = F.col("full.before") + F.sum("size").over(Window.partitionBy("pattern").orderBy("place"))
+    last = inside.select("p", "full", "place", "left", reached.alias("reached")).groupBy("p", "full").agg(
+        F.max(F.when(F.col("reached") <= F.col("left"), F.struct("reached", "place"))).alias("last"))
+    ends = {tuple(r["p"]): r["last"] or (r["full"]["before"], (r["full"]["bucket"] << 64 - ORDER_BITS) - 1) for r in last.collect()}
+    for pattern, total in sums.groupBy("pattern").agg(F.sum("sum")).collect():
+        value = patterns[tuple(pattern)]
+        taken, place = ends.get(tuple(pattern), (total, _LAST))
+        value["picks"].append((value["left"], max(place, -_LAST - 1)))
+        value["left"] -= taken
+
+
+def _round_off(rows: DataFrame, patterns: dict[tuple, dict]) -> None:
+    """Pick the smallest document left where that ends nearer to the amount."""
+    smallest = _with_picks(rows, patterns).where(~_picked()).groupBy("pattern").agg(F.min(F.struct("size", "place")).alias("next"))
+    for pattern, following in smallest.collect():
+        value = patterns[tuple(pattern)]
+        if following["size"] < 2 * value["left"]:
+            value["picks"].append(tuple(following))
+
+
 def mix_sources(docs: DataFrame, targets: dict, repeats: int = 2, seed: int = 0) -> DataFrame:
     """Add ``taken`` (words that the mix takes, repeats counted) to ``(doc_id, sources, size)``.
 
     ``sources`` is an array of source names, each with a target in words in ``targets``; a source without one
     gets nothing. ``taken`` is a multiple of ``size``, at most ``repeats`` times; documents of size 0 have 0.
-    Rows alike in all columns are treated alike. Other columns stay.
+    Rows that share a doc_id and size are treated alike. Other columns stay.
     """
     pattern = F.transform(F.array_sort(F.array_distinct("sources")), lambda s: F.coalesce(F.concat(F.lit("="), s), F.lit("-")))
-    keyed = docs.withColumn("_pattern", F.array_sort(pattern)).withColumn("_order", F.xxhash64(F.lit(seed), "doc_id"))
-    keyed = keyed.withColumn("_bucket", F.pmod(F.col("_order"), F.lit(ORDER_BUCKETS)).cast("int"))
-    sums = keyed.groupBy("_pattern", "_bucket").agg(F.sum("size").alias("_sum")).where("_sum > 0")
-    sizes = {tuple(r[0]): r[1] for r in sums.groupBy("_pattern").agg(F.sum("_sum")).collect()}
+    rows = docs.select(F.struct("*").alias("row"), F.coalesce(F.array_sort(pattern), F.array()).alias("pattern"),
+                       F.xxhash64(F.lit(seed), "doc_id").alias("place"), F.col("size").cast("bigint").alias("size"))
+    sized = rows.where("size > 0").drop("row")
+    sizes = {tuple(r[0]): r[1] for r in sized.groupBy("pattern").agg(F.sum("size")).collect()}
     amounts = pattern_amounts(sizes, {"-" if s is None else f"={s}": t for s, t in targets.items()}, repeats)
-    full = [(list(p), amounts[p] // s, amounts[p] % s) for p, s in sizes.items()]
-    amount = docs.sparkSession.createDataFrame(full, "_pattern ARRAY<STRING>, _whole BIGINT, _more BIGINT")
-    earlier = Window.partitionBy("_pattern").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    buckets = sums.withColumn("_before", F.coalesce(F.sum("_sum").over(earlier), F.lit(0))).join(amount, "_pattern")
-    inside = Window.partitionBy("_pattern", "_bucket").orderBy("_order", "doc_id")  # rows alike count together
-    placed = keyed.withColumn("_upto", F.sum("size").over(inside)).join(buckets, ["_pattern", "_bucket"], "left")
-    # A document is chosen once more if more than half of it lies before the amount that is still to take.
-    chosen = F.col("_before") + F.col("_upto") - F.col("size") / 2 <= F.col("_more")
-    taken = F.coalesce(F.col("size") * (F.col("_whole") + chosen.cast("bigint")), F.lit(0)).cast("bigint")
-    return placed.select(*[placed[c] for c in docs.columns], taken.alias("taken"))
+    patterns = {p: {"whole": amounts[p] // n, "left": amounts[p] % n, "picks": []} for p, n in sizes.items()}
+    for _ in range(FILL_ROUNDS):
+        before = {p: v["left"] for p, v in patterns.items() if v["left"] > OPEN_SHARE * amounts[p]}
+        if before:
+            _fill(sized, {p: patterns[p] for p in before})
+        if all(patterns[p]["left"] == left for p, left in before.items()):
+            break
+    _round_off(sized, patterns)
+    times = F.col("whole") + _picked().cast("bigint")
+    empty = rows.where("size IS NULL OR size <= 0").select("row.*", F.lit(0).cast("bigint").alias("taken"))
+    return _with_picks(rows.where("size > 0"), patterns).select("row.*", (F.col("size") * times).alias("taken")).unionByName(empty)
 
 
 def repeat_taken(docs: DataFrame, mixed: DataFrame) -> DataFrame:
