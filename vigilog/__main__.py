@@ -26,6 +26,7 @@ from vigilog.plans import (
     activity_reports,
     detection_jobs,
     event_table,
+    feed_counts,
     feed_jobs,
     file_writes,
     producer_jobs,
@@ -36,7 +37,7 @@ from vigilog.plans import (
 )
 
 MODULES = [risk_reports, activity_reports, producer_jobs, stream_jobs, feed_jobs, topic_reports, file_writes,
-           detection_jobs, event_table, publish_retry]
+           detection_jobs, event_table, feed_counts, publish_retry]
 
 
 def jobs() -> dict:

@@ -83,7 +83,10 @@ def feed_relay_job(spark: SparkSession, folder: str, now: Column | None = None,
 
 
 def _marked(spark: SparkSession, folder: str, delay_seconds: float) -> DataFrame:
-    table = feed.stream_table(_feed(spark, folder), keep=["seq_no", "arrival_ts"])
+    # Marks take several passes over the rows, so these are parsed once and stored.
+    parsed = session.run_dir(spark, "feed-rows")
+    feed.stream_table(_feed(spark, folder), keep=["seq_no", "arrival_ts"]).drop("message").write.parquet(parsed)
+    table = spark.read.parquet(parsed)
     return W.with_watermark_before(table, "seq_no", "event_time", delay_seconds)
 
 

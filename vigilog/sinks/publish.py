@@ -60,10 +60,12 @@ def keyed_publish(
     key: str = "partition_key",
     value: str = "record",
     record_no: str = "record_no",
+    run: str = "",
 ) -> DataFrame:
     """Send ``value`` (text, sent as UTF-8) keyed by ``key`` through a sender; one status row per record.
 
-    ``batch_size`` 1 sends singly; at most 500. Batches never span tasks. The result has
+    ``batch_size`` 1 sends singly; at most 500. Batches never span tasks. ``run`` begins the ids of batches, to tell
+    apart several runs that publish to one target. The result has
     ``record_no, partition_key, batch_no, ok, error_code, shard_id, sent_at``.
     """
     _check_batch_size(batch_size)
@@ -80,7 +82,7 @@ def keyed_publish(
             try:
                 values = [None if v is None else v.encode("utf-8") for v in batch[value]]
                 if takes_id:
-                    errors = list(sender.send(keys, values, batch_id=f"{task_part:05d}-{i:08d}"))
+                    errors = list(sender.send(keys, values, batch_id=f"{run}{task_part:05d}-{i:08d}"))
                 else:
                     errors = list(sender.send(keys, values))
                 if len(errors) != len(keys):
