@@ -29,6 +29,7 @@ from vigilog.plans import (
     feed_counts,
     feed_jobs,
     file_writes,
+    payload_audits,
     producer_jobs,
     publish_retry,
     risk_reports,
@@ -37,7 +38,7 @@ from vigilog.plans import (
 )
 
 MODULES = [risk_reports, activity_reports, producer_jobs, stream_jobs, feed_jobs, topic_reports, file_writes,
-           detection_jobs, event_table, feed_counts, publish_retry]
+           detection_jobs, event_table, feed_counts, publish_retry, payload_audits]
 
 
 def jobs() -> dict:
