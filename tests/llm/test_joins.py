@@ -84,7 +84,7 @@ def test_shingles_with_nearly_equal_hashes_count_apart():
 
 def test_one_document_of_each_group_stays(spark, texts):
     rows = [(n, t) for n, (_, t) in enumerate(texts)]
-    docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id BIGINT, text STRING, _row STRING").drop("_row")
+    docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id BIGINT, text STRING, key STRING")
     kept = jaccard_join.one_of_each(docs).collect()
     groups = {i: component for i, _, component in linked_texts(rows, 5, 80)}
     assert sorted(groups[r.doc_id] for r in kept) == sorted(set(groups.values()))

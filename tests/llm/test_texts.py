@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from vigilog.llm import chunk_dedup, language_id, source_mix, toxicity
+from vigilog.llm import chunk_dedup, jaccard_join, language_id, source_mix, toxicity
 
 # Three invented languages that differ in their letters and endings.
 LANGUAGES = {"aa": ("klmt", "aeo", ("ka", "lo", "t")), "bb": ("ñbdz", "iué", ("ción", "é", "uz")), "cc": ("wsgh", "äöu", ("sch", "ng", "ö"))}
@@ -35,6 +35,19 @@ def test_language_of_texts_kept_from_training(spark):
     assert kept.columns == docs.columns and sorted(map(tuple, kept.collect())) == rows
 
 
+def test_columns_of_any_name_survive_every_stage(spark):
+    names = ["key", "row", "cuts", "whole", "times", "_row", "_has_letter", "doc", "size"]
+    texts = [invented_text(np.random.default_rng(i), "aa", 60) for i in range(12)]
+    docs = spark.createDataFrame([(i, t, *names) for i, t in enumerate(texts + texts[:2])],
+                                 "doc_id BIGINT, text STRING, " + ", ".join(f"{n} STRING" for n in names))
+    network = language_id.train_network(docs, docs.select("doc_id", F.lit("aa").alias("label")), steps=5)
+    mixed = docs.select(source_mix.row_key().alias("doc_id"), F.lit(60).alias("size"), F.lit(60).alias("taken"))
+    for kept, n in ((language_id.keep_identified(docs, network, least=0), 14), (jaccard_join.one_of_each(docs), 12),
+                    (chunk_dedup.without_repeats(docs), 12), (source_mix.repeat_taken(docs, mixed), 14)):
+        rows = kept.collect()
+        assert kept.schema.names == docs.columns and len(rows) == n and {tuple(r)[2:] for r in rows} == {tuple(names)}
+
+
 def test_toxicity_of_texts_kept_from_training(spark):
     # Invented insults stand for toxic words; some only occur in texts kept from training with another ending.
     rng, insults = np.random.default_rng(7), ["gorblax", "snivvish", "drunkelt", "vilmorg"]
@@ -63,7 +76,7 @@ def test_repeated_passages_are_found_and_cut(spark):
         words = rows[i][1].split()
         rows[i] = (i, " ".join([*words[:i], shared, *words[i:]]))
     rows += [(40, None), (41, ""), (42, "short"), (43, "short")]
-    docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id BIGINT, text STRING, chunks STRING")
+    docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id BIGINT, text STRING, key STRING")
     found = chunk_dedup.repeated_passages(docs).collect()
     assert {r.doc_id for r in found if r.repeated} == set(range(3, 30, 3)) and {r.doc_id for r in found if not r.repeated} == {0}
     text = dict(rows)

@@ -7,7 +7,7 @@ import zlib
 
 import numpy as np
 import pytest
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models
 
 from vigilog.llm import best_fit, separator_scan, sequence_files
 
@@ -111,3 +111,12 @@ def test_empty_tables(spark, tmp_path):
     files = sequence_files.write_sequences(none, tokenizer_file("byte_bpe_50k.json"), str(tmp_path))
     assert sequence_files.read_documents(files).count() == 0
     assert separator_scan.count_tokens(spark.createDataFrame([], "location STRING, ids BIGINT"), 9).count() == 0
+
+
+def test_ids_beyond_the_format_are_refused(tmp_path):
+    tokenizer = Tokenizer(models.WordLevel({"a": 0, "b": 70_000}, unk_token="a"))
+    tokenizer.save(str(tmp_path / "wide.json"))
+    with pytest.raises(ValueError):
+        sequence_files.check_ids(str(tmp_path / "wide.json"), 2)
+    with pytest.raises(ValueError):
+        sequence_files.check_ids(tokenizer_file("byte_bpe_50k.json"), 65_536)

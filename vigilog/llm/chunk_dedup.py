@@ -173,13 +173,15 @@ def without_repeats(docs: DataFrame, min_passage: int = MIN_PASSAGE) -> DataFram
     Other columns stay as they are. Documents of which only white space is left go; texts that repeat nothing, null
     ones included, stay unchanged. Rows alike in doc_id and text count as one document.
     """
-    keyed = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
-    found = repeated_passages(keyed.select(F.col("_row").alias("doc_id"), "text"), min_passage).where("repeated")
-    cuts = found.groupBy(F.col("doc_id").alias("_row")).agg(F.array_sort(F.collect_list(F.struct("start", "length"))).alias("_cuts"))
+    keyed = docs.select(F.xxhash64("doc_id", "text").alias("key"), F.col("text").alias("whole"), F.struct("*").alias("row"))
+    found = repeated_passages(keyed.select(F.col("key").alias("doc_id"), F.col("whole").alias("text")), min_passage).where("repeated")
+    cuts = found.groupBy(F.col("doc_id").alias("key")).agg(F.array_sort(F.collect_list(F.struct("start", "length"))).alias("cuts"))
     # The bytes between two cuts, before the first and after the last one.
-    left = F.expr("""decode(aggregate(transform(sequence(0, size(_cuts)), i ->
-        substring(CAST(text AS BINARY), IF(i = 0, 0, _cuts[i - 1].start + _cuts[i - 1].length) + 1,
-                  IF(i = size(_cuts), octet_length(text), _cuts[i].start) - IF(i = 0, 0, _cuts[i - 1].start + _cuts[i - 1].length))),
-        CAST('' AS BINARY), (whole, part) -> concat(whole, part)), 'UTF-8')""")
-    joined = keyed.join(cuts.hint("merge"), "_row", "left").withColumn("text", F.when(F.col("_cuts").isNull(), F.col("text")).otherwise(left))
-    return joined.where(F.col("_cuts").isNull() | F.col("text").rlike(r"\S")).select(*docs.columns)
+    left = F.expr("""decode(aggregate(transform(sequence(0, size(cuts)), i ->
+        substring(CAST(whole AS BINARY), IF(i = 0, 0, cuts[i - 1].start + cuts[i - 1].length) + 1,
+                  IF(i = size(cuts), octet_length(whole), cuts[i].start) - IF(i = 0, 0, cuts[i - 1].start + cuts[i - 1].length))),
+        CAST('' AS BINARY), (all, part) -> concat(all, part)), 'UTF-8')""")
+    uncut = F.col("cuts").isNull()
+    joined = keyed.join(cuts.hint("merge"), "key", "left").withColumn("whole", F.when(uncut, F.col("whole")).otherwise(left))
+    columns = [F.col("whole").alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns]
+    return joined.where(uncut | F.col("whole").rlike(r"\S")).select(*columns)

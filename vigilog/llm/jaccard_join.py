@@ -195,7 +195,7 @@ def one_of_each(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
 
     Documents without words link with nothing and stay. Of rows alike in doc_id and text one stays.
     """
-    keyed = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
-    groups = similar_documents(keyed.select(F.col("_row").alias("doc_id"), "text"), size, percent)
-    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_row"))
-    return keyed.join(kept.hint("merge"), "_row", "left_semi").dropDuplicates(["_row"]).select(*docs.columns)
+    keyed = docs.select(F.xxhash64("doc_id", "text").alias("key"), F.struct("*").alias("row"))
+    groups = similar_documents(keyed.select(F.col("key").alias("doc_id"), "row.text"), size, percent)
+    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("key"))
+    return keyed.join(kept.hint("merge"), "key", "left_semi").dropDuplicates(["key"]).select("row.*")

@@ -165,13 +165,13 @@ def keep_identified(docs: DataFrame, network: ByteNetwork | None, least: float =
         for batch in batches:
             language, score = _predict(network, batch)
             keep = (language < len(network.languages)) & (score >= least)
-            yield batch.drop_columns([LETTERS]).filter(pa.array(keep))
+            yield pa.RecordBatch.from_struct_array(batch.column("row").filter(pa.array(keep)))
 
     rows = docs.where(has_letter(F.col("text")))
     if network is None:
         return rows
     session.ship_package(docs.sparkSession)
-    return rows.withColumn(LETTERS, F.lit(True)).mapInArrow(scan, docs.schema)
+    return rows.select("text", F.lit(True).alias(LETTERS), F.struct("*").alias("row")).mapInArrow(scan, docs.schema)
 
 
 def has_letter(text: Column) -> Column:

@@ -97,6 +97,15 @@ class SequenceFile:
         return self._open(self.path + ".documents").read_all()
 
 
+def check_ids(tokenizer: str, end_id: int) -> None:
+    """Raise ``ValueError`` if an id of the tokenizer file doesn't fit the files' 16-bit numbers."""
+    from tokenizers import Tokenizer
+
+    largest = max(end_id, *Tokenizer.from_file(tokenizer).get_vocab(with_added_tokens=True).values())
+    if largest > np.iinfo(np.uint16).max:
+        raise ValueError(f"{tokenizer} has ids up to {largest}; sequence files hold 16-bit ids")
+
+
 def write_sequences(docs: DataFrame, tokenizer: str, folder: str, end_id: int = 2) -> DataFrame:
     """Encode ``(doc_id, text)`` into sequence files below ``folder``; return the list of files.
 
@@ -124,6 +133,7 @@ def write_sequences(docs: DataFrame, tokenizer: str, folder: str, end_id: int =
             kinds = [pa.int32(), pa.int32(), pa.string(), pa.int64(), pa.int64()]
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*done), kinds)], names)
 
+    check_ids(tokenizer, end_id)
     session.ship_package(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")
     order = [F.col("doc_id"), F.xxhash64("text")]

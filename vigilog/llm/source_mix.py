@@ -148,9 +148,9 @@ def mix_sources(docs: DataFrame, targets: dict, repeats: int = 2, seed: int = 0)
 def repeat_taken(docs: DataFrame, mixed: DataFrame) -> DataFrame:
     """The rows of ``docs`` as often as ``mixed`` takes them; ``mixed`` has ``doc_id`` (a key of the rows made by
     :func:`row_key`), ``size`` and ``taken``. Documents without words go."""
-    times = mixed.where("taken > 0").groupBy(F.col("doc_id").alias("_row")).agg(F.max(F.expr("taken DIV size")).cast("int").alias("_times"))
-    taken = docs.withColumn("_row", row_key()).join(times.hint("merge"), "_row")
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times")))).select(*docs.columns)
+    times = mixed.where("taken > 0").groupBy(F.col("doc_id").alias("key")).agg(F.max(F.expr("taken DIV size")).cast("int").alias("times"))
+    taken = docs.select(row_key().alias("key"), F.struct("*").alias("row")).join(times.hint("merge"), "key")
+    return taken.select("row", F.explode(F.sequence(F.lit(1), F.col("times")))).select("row.*")
 
 
 def row_key():
