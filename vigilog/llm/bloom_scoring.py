@@ -29,6 +29,7 @@ from vigilog.llm import encoding, storage, text_hash
 
 SLICE_BYTES = 1 << 21
 BLOCK_TEXT_BYTES = 8 << 20
+MOST_TASKS = 20_000
 PROBES, BITS_PER_ENTRY = 5, 8
 COMMON_WORDS = 1 << 20
 # How many sightings of a word's successors weigh as much as the word counts alone.
@@ -127,7 +128,9 @@ def count_ngrams(docs: DataFrame) -> DataFrame:
     texts = docs.select(F.coalesce("text", F.lit("")).alias("text"))
     counted = texts.mapInArrow(count, "block BIGINT, grams ARRAY<BIGINT>, counts ARRAY<BIGINT>")
     schema = "block BIGINT, location STRING, words ARRAY<BIGINT>, counts ARRAY<BIGINT>"
-    return storage.save(counted.groupBy("block").applyInArrow(build, schema), "ngram-counts")
+    # There are as many tasks as blocks, up to a bound, so that each stays small as the corpus grows.
+    spread = counted.repartition(min(blocks, MOST_TASKS), "block")
+    return storage.save(spread.groupBy("block").applyInArrow(build, schema), "ngram-counts")
 
 
 def _common(words: DataFrame) -> tuple[np.ndarray, np.ndarray]:
