@@ -53,6 +53,7 @@ PRINTED = [
     ('"client_ip": {"z": "it\'s", "a": {"k": []}, "é": true}', """{'z': "it's", 'a': {'k': []}, 'é': True}"""),
     ('"other": {"client_ip": 3}, "client_ip": NaN', "nan"),
     ('"client_ip": []', "[]"),
+    ('"client_ip": {}, "note": "client_ip", "client\\u005fip": [{"client_ip": [7]}], "after": [8]', "[{'client_ip': [7]}]"),
 ]
 
 

@@ -269,33 +269,41 @@ _TOKENS = r'("(?:[^"\\]|\\.)*"|[,:\[\]{}]|[^",:\[\]{}\s]+)'
 _PYTHON_TOKENS = {",": ", ", ":": ": ", "true": "True", "false": "False", "null": "None"}
 
 
-# Constants that only Python's reader allows, as they are printed.
-_PYTHON_CONSTANTS = {"NaN": "nan", "Infinity": "inf", "-Infinity": "-inf"}
-_CONSTANT_MARK = "\\u0000"
-
-
 def python_container_text(value: Column, key: str) -> Column:
     """Python's ``str()`` of the last list or dict under ``key`` of the JSON object ``value``.
 
-    Spark's reader finds the member and keeps the order of its keys; constants such as ``NaN`` pass through it as marked
-    strings. Control characters other than tabs and line ends stay as they are, and so do keys that a nested dict repeats.
+    Going through the tokens of ``value``, a colon after the key in the outermost object begins the member, and the bracket
+    that leads back there ends it. Control characters other than tabs and line ends stay as they are, and so do keys that
+    a nested dict repeats.
     """
     tokens = F.regexp_extract_all(value, F.lit(_TOKENS), F.lit(1))
-    marked = F.transform(tokens, lambda t: F.when(
-        t.isin(*_PYTHON_CONSTANTS), F.concat(F.lit(f'"{_CONSTANT_MARK}'), t, F.lit('"'))).otherwise(t))
-    member = F.from_json(F.array_join(marked, ""), f"struct<`{key}`: string>")[key]
-    return F.array_join(F.transform(F.regexp_extract_all(member, F.lit(_TOKENS), F.lit(1)), _python_token), "")
+
+    def step(at: Column, token: Column) -> Column:
+        depth = at["depth"] + F.when(token.isin("{", "["), 1).when(token.isin("}", "]"), -1).otherwise(0)
+        begins = F.when((depth == 1) & (token == ":"), _string_text(at["token"]) == key).otherwise(False)
+        ends = (depth == 1) & token.isin("}", "]") & (at["last"] < at["first"])
+        return F.struct((at["place"] + 1).alias("place"), depth.alias("depth"), token.alias("token"),
+                        F.when(begins, at["place"] + 1).otherwise(at["first"]).alias("first"),
+                        F.when(ends, at["place"]).otherwise(at["last"]).alias("last"))
+
+    start = F.struct(F.lit(1).alias("place"), F.lit(0).alias("depth"), F.lit("").alias("token"), F.lit(0).alias("first"), F.lit(0).alias("last"))
+    member = F.aggregate(tokens, start, step, lambda at: F.slice(tokens, F.greatest(at["first"], F.lit(1)), at["last"] - at["first"] + 1))
+    return F.array_join(F.transform(member, _python_token), "")
+
+
+def _string_text(token: Column) -> Column:
+    """The text of a JSON string with its quotes."""
+    return F.get_json_object(F.concat(F.lit('{"s":'), token, F.lit("}")), "$.s")
 
 
 def _python_token(token: Column) -> Column:
-    text = F.get_json_object(F.concat(F.lit('{"s":'), token, F.lit("}")), "$.s")
+    text = _string_text(token)
     for char, escape in (("\\", "\\\\"), ("\n", "\\n"), ("\r", "\\r"), ("\t", "\\t")):
         text = F.replace(text, F.lit(char), F.lit(escape))
     quoted = F.when(text.contains("'") & ~text.contains('"'), F.concat(F.lit('"'), text, F.lit('"'))).otherwise(
         F.concat(F.lit("'"), F.replace(text, F.lit("'"), F.lit("\\'")), F.lit("'")))
-    printed = F.when(token.startswith('"') & ~token.startswith(f'"{_CONSTANT_MARK}'), quoted)
-    constants = {f'"{_CONSTANT_MARK}{name}"': text for name, text in _PYTHON_CONSTANTS.items()}
-    for json_token, python_token in (_PYTHON_TOKENS | constants).items():
+    printed = F.when(token.startswith('"'), quoted)
+    for json_token, python_token in _PYTHON_TOKENS.items():
         printed = printed.when(token == json_token, F.lit(python_token))
     return printed.when(token.rlike(r"^(-?[0-9]+|[\[\]{}])$"), token).otherwise(python_float_text(token.try_cast("double")))
 
