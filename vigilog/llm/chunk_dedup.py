@@ -29,7 +29,7 @@ SLICE_BYTES = 1 << 18
 GEAR = np.random.default_rng(80).integers(1, 1 << 63, 256, dtype=np.uint64)
 # A chunk with its place: ``back`` bytes before ``start`` a phrase said again began, ``head`` and ``tail`` bytes belong to
 # characters that the chunk cuts, ``at`` is where the text it was cut from starts in the document.
-CHUNK = ("key BIGINT, digest BIGINT, doc_id BIGINT, start INT, length INT, back INT, head INT, tail INT, at INT, several BOOLEAN")
+CHUNK = "key BIGINT, digest BIGINT, doc_id BIGINT, start INT, length INT, back INT, head INT, tail INT, at INT"
 
 
 def gear_hashes(data: np.ndarray, reach: int) -> np.ndarray:
@@ -115,8 +115,7 @@ def _chunked(texts: DataFrame, size: int, reach: int, only_keys: bool) -> DataFr
                     digest = keys if reach == size else hashes.of(starts, ends)
                     columns |= {"digest": digest.view(np.int64), "doc_id": given["doc_id"], "start": start,
                                 "length": (ends - starts).astype(np.int32), "back": (start - origin).astype(np.int32),
-                                **_cut_characters(part, starts, ends), "at": at,
-                                "several": given["several"] if again else np.zeros(len(text), bool)}
+                                **_cut_characters(part, starts, ends), "at": at}
                 yield pa.RecordBatch.from_pydict({name: pa.array(values) for name, values in columns.items()})
 
     return texts.mapInArrow(scan, "key BIGINT" if only_keys else CHUNK)
@@ -126,18 +125,18 @@ def _held(places: DataFrame) -> DataFrame:
     """Chunks with the ``first`` place of their digest, whether it has ``several``, and whether chunks of their key ``differ``."""
     place = F.struct("doc_id", (F.col("start") - F.col("back")).alias("origin"))
     digests = places.groupBy("digest").agg(F.min(place).alias("first"), F.min("key").alias("key"),
-                                           ((F.min(place) != F.max(place)) | F.max("several")).alias("several"))
+                                           (F.min(place) != F.max(place)).alias("several"))
     differing = places.groupBy("key").agg((F.min("digest") != F.max("digest")).alias("differ"))
     found = digests.join(differing, "key").drop("key")
-    return places.drop("key", "several").join(found, "digest").withColumn("repeated", place != F.col("first"))
+    return places.drop("key").join(found, "digest").withColumn("repeated", place != F.col("first"))
 
 
 def _cut_out(texts: DataFrame, places: DataFrame) -> DataFrame:
     """The bytes of the chunks ``places``, to be cut again."""
-    wanted = places.select("doc_id", "at", "digest", "start", "length", (F.col("start") - F.col("back")).alias("origin"), "several").distinct()
+    wanted = places.select("doc_id", "at", "digest", "start", "length", (F.col("start") - F.col("back")).alias("origin")).distinct()
     source = texts.select("doc_id", F.col("at") if "at" in texts.columns else F.lit(0).alias("at"), F.col("text").cast("binary").alias("whole"))
     piece = F.substring("whole", F.col("start") - F.col("at") + 1, F.col("length"))
-    return source.join(wanted.hint("merge"), ["doc_id", "at"]).select("doc_id", F.col("start").alias("at"), "digest", "origin", "several", piece.alias("text"))
+    return source.join(wanted.hint("merge"), ["doc_id", "at"]).select("doc_id", F.col("start").alias("at"), "digest", "origin", piece.alias("text"))
 
 
 def repeated_passages(docs: DataFrame, min_passage: int = MIN_PASSAGE) -> DataFrame:
@@ -156,16 +155,18 @@ def repeated_passages(docs: DataFrame, min_passage: int = MIN_PASSAGE) -> DataFr
         shared = _chunked(texts, min_passage, reach, only_keys=True).groupBy("key").count().where("count > 1")
         places = storage.save(_chunked(texts, min_passage, reach, only_keys=False).join(shared, "key", "left_semi"), "chunks")
         held = storage.save(_held(places), "held-chunks")
-        settled = held.where("repeated OR several AND NOT differ")
+        settled = held.where("repeated OR several").select(
+            "doc_id", (F.col("start") + F.col("head")).alias("start"), (F.col("start") + F.col("length") - F.col("tail")).alias("stop"),
+            F.when(F.col("repeated"), F.col("first.doc_id")).alias("first_doc_id"))
         found = settled if found is None else found.unionByName(settled)
         if reach < min_passage:
             texts = storage.save(_cut_out(texts, held.where("differ AND NOT repeated")), "differing-chunks")
-    start, again = F.col("start") + F.col("head"), F.col("repeated")
-    stop = F.col("start") + F.col("length") - F.col("tail")
     # Going through a document, a passage opens or closes where the ranges around a byte change their kind.
-    ends = found.select("doc_id", again.alias("repeated"), F.inline(F.array(
-        F.struct(start.alias("start"), F.lit(1).alias("step"), F.when(again, F.col("first.doc_id")).alias("first_doc_id")),
-        F.struct(stop.alias("start"), F.lit(-1).alias("step"), F.lit(None).cast("bigint").alias("first_doc_id")))))
+    # All of a document's ranges meet first, so that nothing is shuffled again.
+    again = F.col("repeated")
+    ends = found.repartition("doc_id").select("doc_id", F.col("first_doc_id").isNotNull().alias("repeated"), F.inline(F.array(
+        F.struct("start", F.lit(1).alias("step"), "first_doc_id"),
+        F.struct(F.col("stop").alias("start"), F.lit(-1).alias("step"), F.lit(None).cast("bigint").alias("first_doc_id")))))
     steps = ends.groupBy("doc_id", "start").agg(F.sum(F.when(again, F.col("step")).otherwise(0)).alias("repeating"),
                                                 F.sum("step").alias("all"), F.min("first_doc_id").alias("first_doc_id"))
     order = Window.partitionBy("doc_id").orderBy("start")
